@@ -53,9 +53,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}") if abs(v) >= 1e-9 else 0.0
     if isinstance(v, Decimal):
-        return float(v)
+        return _norm(float(v))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
