@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.netmath import (NetConfig, Params, SparseRows, backward, forward,
-                                       init_params, penalty, settle_sparse_cache, step)
+                                       init_params, loss_gradient, penalty, settle_sparse_cache,
+                                       step)
 from tessera.session import cut_lineage, ship_package
 
 # Rows one shard holds in a single Python task.
@@ -132,7 +133,7 @@ def _shard_job(cfg: NetConfig, blob_bc, n_layers: int, dense, sparse, label: str
                 idx = order[s:s + cfg.batch]
                 t += 1
                 out, cache = forward(cfg, p, xt.take(idx), train=True, rng=rng)
-                dout = 2.0 * (out - yt[idx]) / len(idx)
+                dout = loss_gradient(cfg, out, yt[idx])
                 gw, gb = backward(cfg, p, cache, dout)
                 step(cfg, p, gw, gb, t, last)
             if eval_each:
