@@ -27,7 +27,7 @@ def clean_terms(terms: DataFrame, col: str = "term") -> DataFrame:
             .distinct())
 
 
-def _countable(events: DataFrame) -> DataFrame:
+def countable_events(events: DataFrame) -> DataFrame:
     return (events.select("description", "category1", "category2")
             .where(F.col("description").isNotNull() & F.col("category1").isNotNull()
                    & F.col("category2").isNotNull()))
@@ -35,7 +35,7 @@ def _countable(events: DataFrame) -> DataFrame:
 
 def entity_counts(events: DataFrame, entity: str) -> DataFrame:
     """Events mentioning one entity, per (category1, category2)."""
-    hits = _countable(events).where(F.instr("description", F.lit(entity)) > 0)
+    hits = countable_events(events).where(F.instr("description", F.lit(entity)) > 0)
     return (hits.groupBy("category1", "category2").count()
             .select(F.lit(entity).alias("entity"), "category1", "category2", "count"))
 
@@ -75,7 +75,7 @@ def entity_list_counts(events: DataFrame, terms: DataFrame,
     entities with no mention have no row.
     """
     ents = clean_terms(terms)
-    ev = _countable(events)
+    ev = countable_events(events)
     if ents.count() <= broadcast_limit:
         hits = _mentions_broadcast(ev, ents)
     else:
