@@ -345,11 +345,13 @@ def _earliest_other(rows: DataFrame, a: str, b: str, status_ok: Column, tag: str
                     F.col("_best._m").alias(f"_m1{tag}"), F.col("_m2").alias(f"_m2{tag}")))
 
 
-def _earlier_different(rows: DataFrame, a: str, b: str, status_ok: Column, tag: str) -> tuple[DataFrame, Column]:
-    """Joins per-``a`` firsts and returns TRUE where an earlier row meeting
-    ``status_ok`` has the same ``a`` and a different ``b``."""
-    firsts = _earliest_other(rows, a, b, status_ok, tag)
-    joined = rows.join(firsts, a, "left")
+def _earlier_different(state: DataFrame, cur: DataFrame, a: str, b: str, status_ok: Column,
+                       tag: str) -> tuple[DataFrame, Column]:
+    """Joins the per-``a`` firsts of ``state`` onto ``cur`` and returns TRUE
+    where an earlier row meeting ``status_ok`` has the same ``a`` and a
+    different ``b``."""
+    firsts = _earliest_other(state, a, b, status_ok, tag)
+    joined = cur.join(firsts, a, "left")
     earliest = F.when(F.col(b).eqNullSafe(F.col(f"_b1{tag}")), F.col(f"_m2{tag}")) \
                 .otherwise(F.col(f"_m1{tag}"))
     flag = F.coalesce(F.col(a).isNotNull() & (earliest < F.col("_order")), F.lit(False))
@@ -392,8 +394,8 @@ def fd_replay(rows: DataFrame, rules: Sequence[tuple[str, str]], order: str,
         cur = state
         reject_any, rule_name, accept_all = F.lit(False), F.lit(None).cast("string"), F.lit(True)
         for i, (a, b) in enumerate(rules):
-            cur, rej = _earlier_different(cur, a, b, F.col("_status") == ACCEPTED, f"r{i}")
-            cur, blk = _earlier_different(cur, a, b, F.col("_status") != REJECTED, f"n{i}")
+            cur, rej = _earlier_different(state, cur, a, b, F.col("_status") == ACCEPTED, f"r{i}")
+            cur, blk = _earlier_different(state, cur, a, b, F.col("_status") != REJECTED, f"n{i}")
             cur = cur.withColumn(f"_rej{i}", rej).withColumn(f"_blk{i}", blk)
             reject_any = reject_any | F.col(f"_rej{i}")
             rule_name = F.coalesce(rule_name, F.when(F.col(f"_rej{i}"), F.lit(f"{a}->{b}")))
