@@ -411,3 +411,43 @@ def fd_replay(rows: DataFrame, rules: Sequence[tuple[str, str]], order: str,
     return (state.where(~F.col("_given"))
             .select(*cols, (F.col("_status") == ACCEPTED).alias("accepted"),
                     F.col("_rule").alias("broken_rule")))
+
+
+class DanglingReference(ValueError):
+    """A delete would leave rows referring to removed rows."""
+
+
+def refuse_dangling(remaining: DataFrame, cols: Sequence[str], deleted_parents: DataFrame,
+                    parent_cols: Sequence[str], name: str) -> None:
+    """Raises when a remaining row still refers, through a key with no
+    delete action, to a deleted parent row (NULL references never do)."""
+    par = deleted_parents.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)])
+    dangling = remaining.where(_key_complete(cols)).join(par, list(cols), "left_semi")
+    if dangling.limit(1).count():
+        raise DanglingReference(f"delete refused: rows still refer to deleted rows through {name}")
+
+
+def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec,
+                parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Validated append: (new table, rejected rows with ``reason``).
+
+    Incoming rows are checked against the column, check and NOT NULL rules,
+    the references to ``parents``, and the key: a key already stored or
+    repeated earlier in the batch (by ``spec.order``) is rejected.
+    """
+    checked = rows.withColumn("reason", row_reasons(rows, spec))
+    for ref in spec.refs:
+        checked = reference_reason(checked, ref, parents[ref.parent])
+        checked = checked.withColumn("reason", F.coalesce(
+            "reason", F.when(F.col(f"_ref_{ref.name}"), F.lit(f"foreign_key:{ref.name}")))) \
+            .drop(f"_ref_{ref.name}")
+    key = list(spec.key)
+    stored = target.select(*key).distinct().withColumn("_stored", F.lit(True))
+    checked = checked.join(stored, key, "left").withColumn("reason", F.coalesce(
+        "reason", F.when(F.col("_stored"), F.lit("duplicate_key")))).drop("_stored")
+    order = spec.order or key[0]
+    first = F.row_number().over(Window.partitionBy(*key, F.col("reason").isNull()).orderBy(order))
+    checked = checked.withColumn("reason", F.coalesce(
+        "reason", F.when(first > 1, F.lit("duplicate_key"))))
+    accepted = checked.where(F.col("reason").isNull()).select(*target.columns)
+    return target.unionByName(accepted), checked.where(F.col("reason").isNotNull())

@@ -247,3 +247,12 @@ def score_network(df: DataFrame, model: FittedNetwork, id_col: str,
 
 def config_dict(cfg: NetConfig) -> dict:
     return asdict(cfg)
+
+
+def cross_entropy(df: DataFrame, onehot: str, probs: str, floor: float = 1e-15) -> Column:
+    """Mean over rows of -sum(y * ln p), p clamped to at least ``floor``
+    (the log of 0 is undefined)."""
+    per_row = F.aggregate(
+        F.zip_with(onehot, probs, lambda y, p: y * F.log(F.greatest(p, F.lit(floor)))),
+        F.lit(0.0), lambda acc, v: acc + v)
+    return F.avg(-per_row)

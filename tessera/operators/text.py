@@ -22,9 +22,6 @@ TOKEN_PATTERN = WORD_CHARS + r"+|[^\p{L}\p{N}_\s]"
 # end mark is still a sentence.
 SENTENCE_PATTERN = r"[^.!?]*[.!?]+|[^.!?]+"
 
-# Largest vocabulary broadcast to every task when attaching idf weights.
-BROADCAST_TERMS = 200_000
-
 
 def tokens(text: str | Column) -> Column:
     """Word and punctuation tokens, in text order (empty for NULL text)."""
@@ -116,29 +113,58 @@ def word_class(token: Column) -> Column:
             .otherwise(F.lit("noun")))
 
 
-def word_class_counts(text: str | Column) -> dict[str, Column]:
-    """Counts of the nine word classes, computed per row without a shuffle."""
-    classes = F.transform(tokens(text), word_class)
-    return {f"{c}_count": F.size(F.filter(classes, lambda x: x == c)).cast("int")
+def class_array(text: str | Column) -> Column:
+    """The word class of every token, in text order."""
+    return F.transform(tokens(text), word_class)
+
+
+def class_counts(classes: str | Column) -> dict[str, Column]:
+    """Counts of the nine word classes from a class array column."""
+    return {f"{c}_count": F.size(F.filter(col(classes), lambda x: x == c)).cast("int")
             for c in WORD_CLASSES}
 
 
-def style_features(text: str | Column) -> Column:
+def length_counts(toks: str | Column, sents: str | Column) -> dict[str, Column]:
+    """Length measures from token and sentence array columns."""
+    n_words, n_sents = F.size(col(toks)), F.size(col(sents))
+    return {
+        "num_words": n_words.cast("int"),
+        "num_sents": n_sents.cast("int"),
+        "avg_word_sent": F.when(n_sents > 0, n_words / n_sents),
+    }
+
+
+def with_text_arrays(docs: DataFrame, text_col: str) -> DataFrame:
+    """Adds ``_tokens``, ``_sentences`` and ``_classes`` once per row, so the
+    measures built on them do not re-run the regexes."""
+    return (docs.withColumn("_tokens", tokens(text_col))
+            .withColumn("_sentences", sentences(text_col))
+            .withColumn("_classes", F.transform("_tokens", word_class)))
+
+
+def word_class_counts(text: str | Column) -> dict[str, Column]:
+    """Counts of the nine word classes of a text column."""
+    return class_counts(class_array(text))
+
+
+def style_array(lengths: dict[str, Column], counts: dict[str, Column]) -> Column:
     """The 12 style features as one array: three lengths, nine class counts."""
-    lengths = text_lengths(text)
-    counts = word_class_counts(text)
     return F.array(*[F.coalesce(lengths[k].cast("double"), F.lit(0.0))
                      for k in ("num_words", "num_sents", "avg_word_sent")],
                    *[counts[f"{c}_count"].cast("double") for c in WORD_CLASSES])
 
 
+def idf_of(df_counts: DataFrame, n_docs: int) -> DataFrame:
+    return df_counts.withColumn("idf", F.log((F.lit(1.0) + n_docs) / (F.col("df") + 1.0)) + 1.0)
+
+
 def fit_vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
     """``(term, df, idf)`` with idf = ln((1 + N) / (1 + df)) + 1 over all
     documents, empty and repeated ones included."""
     n_docs = docs.count()
     per_doc = docs.select(F.explode(F.array_distinct(terms(text_col))).alias("term"))
     df = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return df.withColumn("idf", F.log((F.lit(1.0) + n_docs) / (F.col("df") + 1.0)) + 1.0)
+    return idf_of(df, n_docs)
 
 
 def term_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -151,15 +177,15 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str,
           vocabulary: DataFrame | None = None) -> DataFrame:
     """Sparse ``(id, term, weight)``: tf x idf, L2-normalised per document.
 
-    The idf table is broadcast when its checked size allows; otherwise it is
-    a shuffle join, where adaptive execution splits the tasks of very common
-    terms.
+    Texts are tokenised once: document frequencies are counted from the
+    (document, term) counts themselves. The idf join is planned by adaptive
+    execution from the measured vocabulary size: broadcast when small,
+    otherwise a shuffle join whose tasks for very common terms are split.
     """
-    vocab = vocabulary if vocabulary is not None else fit_vocabulary(docs, text_col)
-    idf = vocab.select("term", "idf")
-    if vocab.count() <= BROADCAST_TERMS:
-        idf = F.broadcast(idf)
-    raw = term_counts(docs, id_col, text_col).join(idf, "term") \
-        .withColumn("_w", F.col("tf") * F.col("idf"))
+    tf = term_counts(docs, id_col, text_col)
+    if vocabulary is None:
+        vocabulary = idf_of(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")), docs.count())
+    idf = vocabulary.select("term", "idf")
+    raw = tf.join(idf, "term").withColumn("_w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(id_col)))
     return raw.select(id_col, "term", (F.col("_w") / norm).alias("weight"))

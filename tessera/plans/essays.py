@@ -64,23 +64,33 @@ def essay_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def essay_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens, sentences and mean tokens per sentence of each essay."""
-    lengths = tx.text_lengths("full_text")
-    return _essays(spark, data_dir).select("text_id", *[v.alias(k) for k, v in lengths.items()])
+    lengths = tx.length_counts("_tokens", "_sentences")
+    staged = _essays(spark, data_dir).select(
+        "text_id", tx.tokens("full_text").alias("_tokens"),
+        tx.sentences("full_text").alias("_sentences"))
+    return staged.select("text_id", *[v.alias(k) for k, v in lengths.items()])
 
 
 def essay_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine word-class counts per essay (lexicon and suffix tagger)."""
-    counts = tx.word_class_counts("full_text")
-    return _essays(spark, data_dir).select("text_id", *[v.alias(k) for k, v in counts.items()])
+    """Nine word-class counts per essay (word lists and suffix rules)."""
+    counts = tx.class_counts("_classes")
+    staged = _essays(spark, data_dir).select("text_id",
+                                             tx.class_array("full_text").alias("_classes"))
+    return staged.select("text_id", *[v.alias(k) for k, v in counts.items()])
+
+
+def style_columns(essays: DataFrame) -> DataFrame:
+    """``text_id`` and the twelve style features as columns."""
+    staged = tx.with_text_arrays(essays.select("text_id", "full_text"), "full_text")
+    lengths = tx.length_counts("_tokens", "_sentences")
+    counts = tx.class_counts("_classes")
+    return staged.select("text_id", *[v.alias(k) for k, v in lengths.items()],
+                         *[v.alias(k) for k, v in counts.items()])
 
 
 def essay_style_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve style features per essay, as columns."""
-    lengths = tx.text_lengths("full_text")
-    counts = tx.word_class_counts("full_text")
-    return _essays(spark, data_dir).select(
-        "text_id", *[v.alias(k) for k, v in lengths.items()],
-        *[v.alias(k) for k, v in counts.items()])
+    return style_columns(_essays(spark, data_dir))
 
 
 def essay_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
