@@ -19,57 +19,75 @@ _BUCKET = "_pos_bucket"
 _OFFSET = "_pos_offset"
 
 
-def _range_bucket(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: int) -> Column:
-    """Bucket number of each row under a sampled range split of ``keys``.
-
-    The split points come from a small sample, so the number of buckets and
-    the literal carrying the points are bounded by ``n_buckets``.
-    """
+def _cut_points(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: int) -> list:
+    """Up to ``n_buckets - 1`` ascending cut points of ``keys`` from a seeded
+    sample of about 40 rows per bucket."""
     total = df.count()
     if total == 0 or n_buckets <= 1:
-        return F.lit(0)
+        return []
     fraction = min(1.0, 40.0 * n_buckets / total)
-    sample = (df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect())
+    sample = df.select(*keys).sample(False, fraction, seed).orderBy(*keys).collect()
     if len(sample) < 2:
-        return F.lit(0)
+        return []
     step = len(sample) / n_buckets
-    cuts = []
+    cuts: list = []
     for i in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        if not cuts or tuple(row) != tuple(cuts[-1]):
+        row = tuple(sample[min(len(sample) - 1, int(i * step))])
+        if not cuts or row != cuts[-1]:
             cuts.append(row)
+    return cuts
+
+
+def _bucket_of(df: DataFrame, keys: Sequence[str], cuts: list) -> Column:
+    """Bucket number of a row: bucket b holds keys in [cut b-1, cut b).
+
+    A balanced tree of comparisons, so each row makes about log2(buckets)
+    comparisons; the cut points are literals, so every use of the column
+    assigns the same bucket.
+    """
     key = F.struct(*[F.col(k) for k in keys])
-    points = F.array(*[F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k)
-                                  for k, v in zip(keys, row)]) for row in cuts])
-    return F.size(F.filter(points, lambda p: p <= key))
+    lits = [F.struct(*[F.lit(v).cast(df.schema[k].dataType).alias(k)
+                       for k, v in zip(keys, c)]) for c in cuts]
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < lits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
+    return build(0, len(cuts))
 
 
 def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
                   name: str = "position", start: int = 0,
-                  n_buckets: int | None = None, seed: int = 17) -> DataFrame:
+                  n_buckets: int | None = None, seed: int = 17,
+                  group_broadcast_limit: int = 100_000) -> DataFrame:
     """Adds a gap-free position in ``order`` (restarting per ``by`` group).
 
-    Rows are cut into range buckets of ``(by, order)``; each bucket is numbered
-    by ``row_number`` in its own task and shifted by the row count of the
-    buckets before it (a tiny, broadcast table). Positions inside a group are
-    the global position minus the group's first position. ``order`` should be
-    unique within a group so that positions are deterministic.
+    Rows are cut into range buckets of ``(by, order)`` at cut points taken
+    from a seeded sample; each bucket is numbered by ``row_number`` in its
+    own task (the window's shuffle is the only full shuffle) and shifted by
+    the row count of the buckets before it, a table of one row per bucket
+    that is broadcast. Positions inside a group are the global position
+    minus the group's first position. ``order`` should be unique within a
+    group so that positions are deterministic.
     """
     keys = [*by, *order]
     spark = df.sparkSession
     n_buckets = n_buckets or max(1, shuffle_partitions(spark))
-    bucketed = df.withColumn(_BUCKET, _range_bucket(df, keys, n_buckets, seed))
+    bucketed = df.withColumn(_BUCKET, _bucket_of(df, keys, _cut_points(df, keys, n_buckets, seed)))
     counts = bucketed.groupBy(_BUCKET).count()
     offsets = counts.select(
         _BUCKET,
-        (F.sum("count").over(Window.orderBy(_BUCKET)) - F.col("count")).alias(_OFFSET),
-    )
+        (F.sum("count").over(Window.orderBy(_BUCKET)) - F.col("count")).alias(_OFFSET))
     w = Window.partitionBy(_BUCKET).orderBy(*keys)
-    numbered = (bucketed.join(F.broadcast(offsets), _BUCKET)
-                .withColumn(name, F.row_number().over(w) - 1 + F.col(_OFFSET))
+    numbered = (bucketed.withColumn(name, F.row_number().over(w) - 1)
+                .join(F.broadcast(offsets), _BUCKET)
+                .withColumn(name, F.col(name) + F.col(_OFFSET))
                 .drop(_BUCKET, _OFFSET))
     if by:
         firsts = numbered.groupBy(*by).agg(F.min(name).alias("_group_first"))
+        if firsts.count() <= group_broadcast_limit:
+            firsts = F.broadcast(firsts)
         numbered = (numbered.join(firsts, list(by))
                     .withColumn(name, F.col(name) - F.col("_group_first"))
                     .drop("_group_first"))

@@ -20,6 +20,8 @@ from tessera.sources import read_table
 FEATURES = ["age", "balance", "duration"]
 CENTRE_COLS = ["centre_age", "centre_balance", "centre_duration"]
 K = 5
+# Largest slice per colour for the all-pairs distance table.
+MAX_PAIR_SLICE = 20_000
 
 
 def contact_points(spark: SparkSession, data_dir: str, coloured: bool = True) -> DataFrame:
@@ -103,9 +105,11 @@ def equal_colour_slice(spark: SparkSession, data_dir: str, offset: int = 2000,
 def red_blue_distances(spark: SparkSession, data_dir: str, n: int = 1500) -> DataFrame:
     """Distance of every married-single pair among the first n of each colour.
 
-    The output has one row per pair by definition; the single side is
-    bounded by ``n`` and broadcast.
+    The output has one row per pair by definition, n x n at most; the
+    single side is bounded by ``n`` and broadcast.
     """
+    if n > MAX_PAIR_SLICE:
+        raise ValueError(f"n = {n} would emit more than {MAX_PAIR_SLICE ** 2} pairs")
     pts = slice_per_group(contact_points(spark, data_dir), ["colour"], ["id"], 0, n)
     red = pts.where(F.col("colour") == 1).select(F.col("id").alias("red_id"),
                                                  F.col("features").alias("rf"))

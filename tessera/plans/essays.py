@@ -127,8 +127,9 @@ def essay_baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of predicting each score by its rounded training mean."""
     split = ordered_split(scored(_essays(spark, data_dir)), "text_id")
     means = split.where(F.col("part") == "train").agg(
-        *[round_half_even(F.avg(c), 1).alias(f"_mean_{c}") for c in ESSAY_SCORES])
-    test = split.where(F.col("part") == "test").crossJoin(F.broadcast(means))  # one-row table
+        *[round_half_even(F.avg(c), 1).alias(c) for c in ESSAY_SCORES]).first()
+    test = split.where(F.col("part") == "test").select(
+        *ESSAY_SCORES, *[F.lit(means[c]).cast("double").alias(f"_mean_{c}") for c in ESSAY_SCORES])
     return error_table(test, {c: (c, f"_mean_{c}") for c in ESSAY_SCORES})
 
 

@@ -258,13 +258,11 @@ def course_delete_cascade(spark: SparkSession, data_dir: str, course_id: str = "
         return df.agg(F.lit(name).alias("table_name"),
                       F.count_if(removed).alias("deleted"),
                       F.count_if(~removed).alias("remaining"))
-    sec_flag = section.join(sec_gone.select("load_id").withColumn("_gone", F.lit(True)),
-                            "load_id", "left")
-    takes_flag = takes.join(takes_gone.select("load_id").withColumn("_gone", F.lit(True)),
-                            "load_id", "left")
+    gone_keys = sec_gone.select(*key).distinct().withColumn("_gone", F.lit(True))
+    takes_flag = takes.join(gone_keys, key, "left")
     return union_all([
         count("course", course, hit),
-        count("section", sec_flag, F.coalesce(F.col("_gone"), F.lit(False))),
+        count("section", section, hit),
         count("takes", takes_flag, F.coalesce(F.col("_gone"), F.lit(False))),
     ])
 
