@@ -94,6 +94,43 @@ def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     return numbered.withColumn(name, (F.col(name) + F.lit(start)).cast("long"))
 
 
+def value_at_position(df: DataFrame, col: str, k: int, n_buckets: int | None = None,
+                      seed: int = 17):
+    """The value of ``col`` at 0-based position ``k`` in ascending order, or
+    None when there are at most ``k`` rows.
+
+    Row counts per sampled range bucket locate the bucket holding position
+    ``k`` (one aggregate with one row per bucket); only that bucket, about
+    n / buckets rows, is then sorted.
+    """
+    spark = df.sparkSession
+    n_buckets = n_buckets or max(1, shuffle_partitions(spark))
+    keyed = df.select(col)
+    bucket = _bucket_of(keyed, [col], _cut_points(keyed, [col], n_buckets, seed))
+    bucketed = keyed.withColumn(_BUCKET, bucket)
+    counts = sorted((r[_BUCKET], r["count"]) for r in bucketed.groupBy(_BUCKET).count().collect())
+    seen = 0
+    for b, c in counts:
+        if k < seen + c:
+            row = (bucketed.where(F.col(_BUCKET) == b).orderBy(col)
+                   .offset(k - seen).limit(1).collect())
+            return row[0][col]
+        seen += c
+    return None
+
+
+def split_at_share(df: DataFrame, col: str, share: str) -> tuple[DataFrame, DataFrame]:
+    """(first floor(share * n) rows by unique ``col``, the rest), written as
+    two filters on ``col`` so they reach the scan."""
+    from fractions import Fraction
+    n = df.count()
+    k = int(Fraction(share) * n)
+    cut = value_at_position(df, col, k)
+    if cut is None:
+        return df, df.limit(0)
+    return df.where(F.col(col) < F.lit(cut)), df.where(F.col(col) >= F.lit(cut))
+
+
 def slice_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str],
                     offset: int, n: int | None, name: str = "position") -> DataFrame:
     """Rows at 1-based positions ``offset+1 .. offset+n`` of each group."""

@@ -6,14 +6,12 @@ version of the table to that new location, leaving the input untouched.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import trim_ws
 from tessera.operators import changes as ch
-from tessera.operators.relational import first_by, with_position
+from tessera.operators.relational import first_by, split_at_share
 from tessera.sources import read_table
 
 KEY = ["ID", "course_id", "sec_id", "semester", "year"]
@@ -105,16 +103,11 @@ def generated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
          | ~F.col("passed").eqNullSafe(F.col("_passed"))).alias("derived_changed"))
 
 
-def _split(takes: DataFrame, share: str = "0.8") -> tuple[DataFrame, int]:
-    cut = int(Fraction(share) * takes.count())
-    return with_position(takes, ["load_id"], name="_pos"), cut
-
-
 def takes_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the later 20% of the log changed in the merged enrolment table."""
     takes = _takes(spark, data_dir)
-    pos, cut = _split(takes)
-    before = first_by(pos.where(F.col("_pos") < cut).drop("_pos"), KEY, "load_id", last=True)
+    early, _ = split_at_share(takes, "load_id", "0.8")
+    before = first_by(early, KEY, "load_id", last=True)
     after = first_by(takes, KEY, "load_id", last=True)
     feed = ch.change_feed(before, after, KEY, "load_id", ["grade", "load_id"])
     return feed.select(F.col("load_id").alias("new_load_id"), "op", *KEY,

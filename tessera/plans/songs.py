@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import learning as ln
 from tessera.operators.netmath import NetConfig
-from tessera.operators.relational import with_position
+from tessera.operators.relational import value_at_position, with_position
 from tessera.sources import read_table, write_predictions
 from tessera.session import cut_lineage
 from tessera.sources.schemas import SONG_FEATURES
@@ -38,12 +38,11 @@ def prepared(spark: SparkSession, data_dir: str, pooled: bool = False) -> DataFr
     ``features`` array."""
     songs = read_table(spark, data_dir, "songs")
     dated = songs.where(F.col("year").isNotNull())
-    n = dated.count()
-    cut = math.floor(Fraction("0.9") * n)
-    parts = with_position(dated.select("song_id"), ["song_id"], name="_pos").select(
-        "song_id", F.when(F.col("_pos") < cut, F.lit("train")).otherwise(F.lit("validation"))
-        .alias("part"))
-    labelled = songs.join(parts, "song_id", "left")
+    k = math.floor(Fraction("0.9") * dated.count())
+    cut = value_at_position(dated, "song_id", k)
+    in_train = F.lit(True) if cut is None else F.col("song_id") < F.lit(cut)
+    labelled = songs.withColumn("part", F.when(F.col("year").isNull(), F.lit(None))
+                                .when(in_train, F.lit("train")).otherwise(F.lit("validation")))
     lo, hi = ln.minmax_bounds(labelled.where(F.col("part") == "train"), SONG_FEATURES)
     feats = ln.minmax_array(SONG_FEATURES, lo, hi)
     if pooled:

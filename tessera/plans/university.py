@@ -8,13 +8,11 @@ applies the rules set-wise.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import integrity as ig
-from tessera.operators.relational import union_all, with_position
+from tessera.operators.relational import split_at_share, union_all
 from tessera.sources import read_table
 from tessera.sources.catalog import manage_tables
 
@@ -283,11 +281,7 @@ def fd_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_and_batch(section: DataFrame, share: str = "0.8") -> tuple[DataFrame, DataFrame]:
     """The first floor(share * n) rows by load order, and the rest."""
-    cut = int(Fraction(share) * section.count())
-    pos = with_position(section, ["load_id"], name="_pos")
-    stored = pos.where(F.col("_pos") < cut).drop("_pos")
-    batch = pos.where(F.col("_pos") >= cut).drop("_pos")
-    return stored, batch
+    return split_at_share(section, "load_id", share)
 
 
 def fd_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,12 @@ def test_first_by_keeps_null_keys(spark):
                                "o long, k string, v long")
     got = sorted(tuple(r) for r in first_by(df, ["k"], "o", last=True).collect())
     assert got == [(2, "a", 20), (3, None, 30), (4, None, 40)]
+
+
+def test_value_at_position(spark, sf001):
+    from tessera.operators.relational import value_at_position
+    takes = spark.read.parquet(f"{sf001}/takes.parquet")
+    ids = sorted(r.load_id for r in takes.select("load_id").collect())
+    for k in (0, 1, len(ids) // 2, len(ids) - 1):
+        assert value_at_position(takes, "load_id", k, n_buckets=23) == ids[k]
+    assert value_at_position(takes, "load_id", len(ids)) is None
