@@ -22,8 +22,10 @@ def manage_tables(spark: SparkSession, database: str, tables: dict[str, list[tup
             loc = f" LOCATION '{location}/{n}'" if location else ""
             spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{n} ({cols}) USING parquet{loc}")
     elif action == "truncate":
+        # located tables cannot be truncated; overwrite them with no rows
         for n in reversed(names):
-            spark.sql(f"TRUNCATE TABLE {database}.{n}")
+            t = f"{database}.{n}"
+            spark.table(t).limit(0).write.insertInto(t, overwrite=True)
     elif action == "drop":
         for n in reversed(names):
             spark.sql(f"DROP TABLE IF EXISTS {database}.{n}")
