@@ -25,7 +25,8 @@ def manage_tables(spark: SparkSession, database: str, tables: dict[str, list[tup
         # located tables cannot be truncated; overwrite them with no rows
         for n in reversed(names):
             t = f"{database}.{n}"
-            spark.table(t).limit(0).write.insertInto(t, overwrite=True)
+            empty = spark.createDataFrame([], spark.table(t).schema)
+            empty.write.insertInto(t, overwrite=True)
     elif action == "drop":
         for n in reversed(names):
             spark.sql(f"DROP TABLE IF EXISTS {database}.{n}")
