@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import integrity as ig
 from tessera.operators.relational import split_at_share, union_all
+from tessera.session import cut_lineage
 from tessera.sources import read_table
 from tessera.sources.catalog import manage_tables
 
@@ -147,9 +148,12 @@ def university_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
-def validated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def validated_tables(spark: SparkSession, data_dir: str,
+                     materialise: bool = False) -> dict[str, DataFrame]:
     """Every raw row of the five tables with ``reason`` (NULL when accepted),
-    validated parents first against the accepted parent rows."""
+    validated parents first against the accepted parent rows. With
+    ``materialise``, each validated table is checkpointed before its
+    children use it, so no table is recomputed."""
     raw = {n: read_table(spark, data_dir, n) for n in SPEC}
     accepted: dict[str, DataFrame] = {}
     validated: dict[str, DataFrame] = {}
@@ -160,6 +164,8 @@ def validated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         v = ig.validate_table(df, s, accepted, collapse_copies=s.order is None)
         if "tot_cred_value" in v.columns:
             v = v.drop("tot_cred_value")
+        if materialise:
+            v = cut_lineage(v)
         validated[s.name] = v
         accepted[s.name] = ig.accepted_rows(v, s, {})
     return validated
@@ -168,47 +174,33 @@ def validated_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 def university_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Loads the raw tables into validated tables, parents first.
 
-    Returns accepted and rejected row counts per table. With ``out``, the
-    target tables are (re)created in Spark's catalog under database
-    ``university`` at ``out/tables``: dropped children first, created parents
-    first; accepted rows are written per table and rejected rows go to
-    ``out/quarantine`` with their table and reason. Each validated table is
-    written before its children are validated, which also cuts the lineage.
+    Returns accepted and rejected row counts per table. With ``out``, every
+    row of every table is validated first; then the target tables are
+    (re)created in Spark's catalog under database ``university`` at
+    ``out/tables`` (dropped children first, created parents first), accepted
+    rows are written with their declared types, and rejected rows go to
+    ``out/quarantine`` with their table and reason.
     """
+    v = validated_tables(spark, data_dir, materialise=out is not None)
+    counts = union_all([
+        d.agg(F.lit(n).alias("table_name"),
+              F.count_if(F.col("reason").isNull()).alias("accepted"),
+              F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+        for n, d in v.items()])
     if out is None:
-        v = validated_tables(spark, data_dir)
-        return union_all([
-            d.agg(F.lit(n).alias("table_name"),
-                  F.count_if(F.col("reason").isNull()).alias("accepted"),
-                  F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-            for n, d in v.items()])
+        return counts
     manage_tables(spark, "university", DECLARED_TYPES, "drop", f"{out}/tables")
     manage_tables(spark, "university", DECLARED_TYPES, "create", f"{out}/tables")
-    raw = {n: read_table(spark, data_dir, n) for n in SPEC}
-    accepted: dict[str, DataFrame] = {}
-    counts = []
     for s in SPECS:
-        df = raw[s.name]
-        if s.numeric_text:
-            df = df.withColumn("tot_cred_value", ig.numeric_text_value("tot_cred", 38, 0))
-        v = ig.validate_table(df, s, accepted, collapse_copies=s.order is None)
-        if "tot_cred_value" in v.columns:
-            v = v.drop("tot_cred_value")
-        staged = f"{out}/staged/{s.name}"
-        v.write.mode("errorifexists").parquet(staged)
-        v = spark.read.parquet(staged)
-        acc = ig.accepted_rows(v, s, {"tot_cred": "decimal(3,0)"} if s.numeric_text else {})
+        d = v[s.name]
+        acc = ig.accepted_rows(d, s, {"tot_cred": "decimal(3,0)"} if s.numeric_text else {})
         acc.select(*[c for c, _ in DECLARED_TYPES[s.name]]).write.insertInto(
             f"university.{s.name}")
-        (v.where(F.col("reason").isNotNull())
+        (d.where(F.col("reason").isNotNull())
          .select(F.lit(s.name).alias("table_name"), "reason",
-                 F.to_json(F.struct(*[c for c in v.columns if c != "reason"])).alias("row"))
+                 F.to_json(F.struct(*[c for c in d.columns if c != "reason"])).alias("row"))
          .write.mode("append").parquet(f"{out}/quarantine"))
-        accepted[s.name] = spark.table(f"university.{s.name}")
-        counts.append(v.agg(F.lit(s.name).alias("table_name"),
-                            F.count_if(F.col("reason").isNull()).alias("accepted"),
-                            F.count_if(F.col("reason").isNotNull()).alias("rejected")))
-    return union_all(counts)
+    return counts
 
 
 def department_delete(spark: SparkSession, data_dir: str, dept_name: str = "Data Science",
