@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
-from tessera.operators.relational import slice_per_group, with_position
+from tessera.operators.relational import slice_per_group, value_at_position
 from tessera.session import cut_lineage
 from tessera.sources import read_table
 
@@ -37,11 +37,20 @@ def contact_points(spark: SparkSession, data_dir: str, coloured: bool = True) ->
 
 
 def equal_colours(points: DataFrame) -> DataFrame:
-    """Each colour cut to its first m points by id, m the smaller count."""
+    """Each colour cut to its first m points by id, m the smaller count.
+
+    Only the larger colour is cut, by a threshold on id found from bucket
+    counts, so the cut is a filter rather than a numbering of every point.
+    """
     counts = {r.colour: r["count"] for r in points.groupBy("colour").count().collect()}
     m = min(counts.get(0, 0), counts.get(1, 0))
-    pos = with_position(points, ["id"], by=["colour"], name="_pos")
-    return pos.where(F.col("_pos") < m).drop("_pos")
+    if m == 0:
+        return points.limit(0)
+    big = 1 if counts.get(1, 0) > counts.get(0, 0) else 0
+    cut = value_at_position(points.where(F.col("colour") == big), "id", m)
+    if cut is None:
+        return points
+    return points.where((F.col("colour") != big) | (F.col("id") < F.lit(cut)))
 
 
 def _fair_points(spark, data_dir):

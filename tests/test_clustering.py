@@ -108,3 +108,12 @@ def test_partition_independence(spark, sf001):
     a = sorted(tuple(r) for r in one.coalesce(1).collect())
     b = sorted(tuple(r) for r in one.repartition(7).collect())
     assert a == b
+
+
+def test_equal_colours_keeps_first_ids(spark, sf001):
+    pts = contacts.contact_points(spark, sf001)
+    eq = contacts.equal_colours(pts)
+    by_colour = {c: sorted(r.id for r in pts.where(F.col("colour") == c).collect()) for c in (0, 1)}
+    m = min(len(v) for v in by_colour.values())
+    got = {c: sorted(r.id for r in eq.where(F.col("colour") == c).collect()) for c in (0, 1)}
+    assert got == {c: v[:m] for c, v in by_colour.items()}
