@@ -28,10 +28,22 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], order:
     return target.unionByName(fresh.join(stored_keys, list(key), "left_anti"))
 
 
-def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str,
+           strict: bool = False) -> DataFrame:
     """Each row is one insert-or-update statement applied in ``order``: a
     complete key ends with the values of its last statement; rows with a
-    NULL key part are each inserted."""
+    NULL key part are each inserted.
+
+    With ``strict`` the rows form a single statement, which may touch a
+    stored row only once: a complete key repeated within ``rows`` raises.
+    """
+    if strict:
+        complete = F.lit(True)
+        for k in key:
+            complete = complete & F.col(k).isNotNull()
+        repeated = rows.where(complete).groupBy(*key).count().where(F.col("count") > 1)
+        if repeated.limit(1).count():
+            raise ValueError("a single upsert statement touches the same row twice")
     return first_by(target.unionByName(rows), key, order, last=True)
 
 
@@ -61,6 +73,22 @@ def update_rows(target: DataFrame, set_exprs: dict[str, Column],
     return out
 
 
+def update_from(target: DataFrame, source: DataFrame, on: Sequence[str],
+                set_cols: dict[str, str], order: str, flag: str = "_updated") -> DataFrame:
+    """``UPDATE target SET ... FROM source``: each target row matching a
+    source row on ``on`` takes the named source columns; when several source
+    rows match, the first by ``order`` is used, so a row changes at most
+    once. Adds ``flag`` marking updated rows."""
+    one = first_by(source.select(*on, order, *set_cols.values()), on, order)
+    src = one.select(*on, *[F.col(v).alias(f"_src_{c}") for c, v in set_cols.items()],
+                     F.lit(True).alias(flag))
+    joined = target.join(src, list(on), "left")
+    hit = F.coalesce(F.col(flag), F.lit(False))
+    return joined.select(*[F.when(hit, F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
+                           if c in set_cols else F.col(c) for c in target.columns],
+                         hit.alias(flag))
+
+
 def delete_rows(target: DataFrame, where: Column) -> tuple[DataFrame, DataFrame]:
     """(remaining, deleted): a row is deleted only where ``where`` is TRUE."""
     hit = F.coalesce(where, F.lit(False))

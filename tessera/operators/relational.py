@@ -185,3 +185,25 @@ def first_by(df: DataFrame, key: Sequence[str], order: Column | str,
         pick(F.struct(*[F.col(c) for c in cols]), order_col).alias("_row"))
     kept = whole.select("_row.*")
     return kept.unionByName(df.where(~complete))
+
+
+def encode_groups(df: DataFrame, col: str, mapping: dict, name: str = "colour") -> DataFrame:
+    """Recodes the listed values of ``col`` (exact match) and drops rows with
+    any other value, NULL included."""
+    out = None
+    for value, code in mapping.items():
+        cond = F.col(col) == F.lit(value)
+        out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
+    return df.where(F.col(col).isin(*mapping)).withColumn(name, out)
+
+
+def align_by_position(left: DataFrame, left_order: str, right: DataFrame,
+                      right_order: str) -> DataFrame:
+    """Pairs row i of ``left`` (in ``left_order``) with row i of ``right``;
+    unequal row counts raise."""
+    nl, nr = left.count(), right.count()
+    if nl != nr:
+        raise ValueError(f"cannot align {nl} rows with {nr} rows by position")
+    lp = with_position(left, [left_order], name="_pos")
+    rp = with_position(right, [right_order], name="_pos")
+    return lp.join(rp, "_pos").drop("_pos")

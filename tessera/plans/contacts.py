@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
-from tessera.operators.relational import slice_per_group, value_at_position
+from tessera.operators.relational import encode_groups, slice_per_group, value_at_position
 from tessera.session import cut_lineage
 from tessera.sources import read_table
 
 FEATURES = ["age", "balance", "duration"]
 CENTRE_COLS = ["centre_age", "centre_balance", "centre_duration"]
 K = 5
+# Colour of each marital status taking part in fair clustering.
+COLOURS = {"married": 1, "single": 0}
 # Largest slice per colour for the all-pairs distance table.
 MAX_PAIR_SLICE = 20_000
 
@@ -28,11 +30,10 @@ def contact_points(spark: SparkSession, data_dir: str, coloured: bool = True) ->
     """``(id, colour, features)`` of the contacts taking part."""
     c = read_table(spark, data_dir, "bank_contacts").where(F.col("age").isNotNull())
     if coloured:
-        c = c.where(F.col("marital").isin("married", "single"))
-        colour = F.when(F.col("marital") == "married", F.lit(1)).otherwise(F.lit(0))
+        c = encode_groups(c, "marital", COLOURS)
     else:
-        colour = F.lit(None).cast("int")
-    return c.select(F.col("contact_id").alias("id"), colour.alias("colour"),
+        c = c.withColumn("colour", F.lit(None).cast("int"))
+    return c.select(F.col("contact_id").alias("id"), "colour",
                     F.array(*[F.col(f).cast("double") for f in FEATURES]).alias("features"))
 
 

@@ -54,3 +54,22 @@ def test_cross_entropy(spark):
                                "y array<double>, p array<double>")
     got = df.select(ln.cross_entropy(df, "y", "p").alias("ce")).first().ce
     assert abs(got - math.log(2) / 2) < 1e-12
+
+
+def test_update_from_first_source_row(spark):
+    from tessera.operators import changes as ch
+    # made-up grades and two corrections for the same enrolment
+    target = spark.createDataFrame([("s1", "B"), ("s2", "C"), ("s3", None)], "id string, grade string")
+    source = spark.createDataFrame([("s1", "A", 2), ("s1", "A-", 1), ("s3", "F", 5)],
+                                   "id string, new string, seq int")
+    got = sorted(tuple(r) for r in ch.update_from(target, source, ["id"], {"grade": "new"},
+                                                  "seq").collect())
+    assert got == [("s1", "A-", True), ("s2", "C", False), ("s3", "F", True)]
+
+
+def test_strict_upsert_refuses_repeats(spark):
+    from tessera.operators import changes as ch
+    rows = spark.createDataFrame([(1, "k", "a"), (2, "k", "b")], "o long, k string, v string")
+    with pytest.raises(ValueError):
+        ch.upsert(rows.limit(0), rows, ["k"], "o", strict=True)
+    assert ch.upsert(rows.limit(0), rows, ["k"], "o").collect()[0].v == "b"
