@@ -90,14 +90,14 @@ def generated_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ``recorded_year`` computed; then every grade is updated to canonical
     form and the derived columns are recomputed from the new values.
     Returns one row per enrolment with the values after the update and
-    whether the update changed a derived value.
+    whether the update changed a derived value. Both versions come from the
+    same row in one projection.
     """
     gen = grade_columns()
     inserted = ch.with_generated(_takes(spark, data_dir), gen)
-    updated = ch.with_generated(inserted.withColumn("grade", canonical_grade()), gen)
-    before = inserted.select("load_id", F.col("grade_points").alias("_gp"),
-                             F.col("passed").alias("_passed"))
-    return updated.join(before, "load_id").select(
+    kept = inserted.select("*", F.col("grade_points").alias("_gp"), F.col("passed").alias("_passed"))
+    updated = ch.with_generated(kept.withColumn("grade", canonical_grade()), gen)
+    return updated.select(
         "load_id", "grade", "grade_points", "passed", "recorded_year",
         (~F.col("grade_points").eqNullSafe(F.col("_gp"))
          | ~F.col("passed").eqNullSafe(F.col("_passed"))).alias("derived_changed"))

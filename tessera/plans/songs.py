@@ -158,9 +158,13 @@ def cross_entropy(spark: SparkSession, data_dir: str, temperature: float = 1.0)
     cents = (train.groupBy("decade", "i").agg(F.avg("x").alias("m"))
              .groupBy("decade").agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("c"))
              .select("decade", F.transform("c", lambda s: s["m"]).alias("centroid")))
-    n_classes = cents.count()
-    classes = cents.agg(F.collect_list(F.struct("decade", "centroid")).alias("cs"))
-    valid = data.where(F.col("part") == "validation").crossJoin(F.broadcast(classes))
+    # one centroid per decade: a handful of rows, sent to the tasks as a literal
+    centroids = sorted((r.decade, list(r.centroid)) for r in cents.collect())
+    n_classes = len(centroids)
+    cs = F.array(*[F.struct(F.lit(d).alias("decade"),
+                            F.array(*[F.lit(float(x)) for x in c]).alias("centroid"))
+                   for d, c in centroids])
+    valid = data.where(F.col("part") == "validation").withColumn("cs", cs)
 
     def dist2(c):
         return F.aggregate(F.zip_with(F.col("features"), c["centroid"], lambda a, b: (a - b) * (a - b)),
