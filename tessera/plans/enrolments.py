@@ -73,8 +73,9 @@ def takes_delete_orphans(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def grade_columns() -> dict:
-    """Derived columns of an enrolment row."""
-    g = canonical_grade()
+    """Derived columns of an enrolment row, from its stored grade: a grade
+    that is not in canonical form has no grade points until updated."""
+    g = F.col("grade")
     points = F.create_map(*[x for k, v in GRADE_POINTS.items() for x in (F.lit(k), F.lit(v))])
     return {
         "grade_points": F.element_at(points, g),
