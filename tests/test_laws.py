@@ -68,3 +68,12 @@ def test_coreset_kmeans_labels_nearest(spark, sf001):
     for r in rows:
         d = [sum((a - b) ** 2 for a, b in zip(pts[r.contact_id], centres[c])) for c in order]
         assert d.index(min(d)) == order.index(r.cluster)
+
+
+def test_model_comparison_laws(spark, sf001):
+    rows = essay_models.essay_model_comparison(spark, sf001).collect()
+    assert {r.model for r in rows} == {"linear", "forest", "kernel", "dense_net", "gated_net"}
+    base = _baseline(spark, sf001, "test")
+    for r in rows:
+        assert r.mcrmse ** 2 <= r.mean_mse + 1e-12
+        assert r.mean_mse < base
