@@ -104,12 +104,14 @@ def _predict(cfg: NetConfig, p: Params, x: Inputs, batch: int = 4096) -> np.ndar
 
 
 def _shard_job(cfg: NetConfig, blob_bc, n_layers: int, dense, sparse, label: str,
-               epochs: int, start_epoch: int, eval_before: bool, eval_each: bool):
+               epochs: int, start_epoch: int, eval_before: bool, eval_each: bool,
+               keep_cache: bool = True):
     def run(batches):
         from pyspark import TaskContext
         pdf = pd.concat(list(batches), ignore_index=True)
         shard = TaskContext.get().partitionId()
-        p = Params.from_flat(_unpack(blob_bc.value), n_layers, cfg.optimizer == "rmsprop")
+        arrays = _unpack(blob_bc.value)
+        p = Params.from_flat(arrays, n_layers, len(arrays) > 2 * n_layers)
         train = pdf[pdf["_train"]].reset_index(drop=True)
         val = pdf[~pdf["_train"]].reset_index(drop=True)
         xt, xv = Inputs(train, dense, sparse), Inputs(val, dense, sparse)
@@ -139,7 +141,8 @@ def _shard_job(cfg: NetConfig, blob_bc, n_layers: int, dense, sparse, label: str
             if eval_each:
                 evaluate(start_epoch + e + 1)
         settle_sparse_cache(cfg, p, t, last)
-        yield pd.DataFrame({"n": [xt.n], "params": [_pack(p.flat())],
+        arrays = p.flat() if keep_cache else p.weights + p.biases
+        yield pd.DataFrame({"n": [xt.n], "params": [_pack(arrays)],
                             "metrics": [json.dumps(metrics)]})
     return run
 
@@ -184,11 +187,14 @@ def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label:
         e = min(epochs_per_round, cfg.epochs - epoch)
         bc = spark.sparkContext.broadcast(_pack(params.flat()))
         single = n_shards == 1
+        last_round = epoch + e >= cfg.epochs
         job = _shard_job(cfg, bc, n_layers, dense, sparse, label, e, epoch,
                          eval_before=track and not single and epoch > 0,
-                         eval_each=track and single)
+                         eval_each=track and single, keep_cache=not last_round)
         out = data.mapInPandas(job, schema).collect()
         bc.unpersist()
+        if not out:
+            raise RuntimeError("a training round returned no weights")
         total = sum(r.n for r in out) or 1
         merged = None
         for r in out:
@@ -197,7 +203,8 @@ def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label:
             merged = [a * w for a in arrays] if merged is None else \
                 [m + a * w for m, a in zip(merged, arrays)]
             history.extend(json.loads(r.metrics))
-        params = Params.from_flat(merged, n_layers, cfg.optimizer == "rmsprop")
+        params = Params.from_flat(merged, n_layers,
+                                  cfg.optimizer == "rmsprop" and not last_round)
         epoch += e
     if track and n_shards > 1:
         bc = spark.sparkContext.broadcast(_pack(params.flat()))
@@ -237,7 +244,8 @@ def score_network(df: DataFrame, model: FittedNetwork, id_col: str,
     feats = [dense] if dense else list(sparse)
 
     def run(batches):
-        p = Params.from_flat(_unpack(bc.value), n_layers, cfg.optimizer == "rmsprop")
+        arrays = _unpack(bc.value)
+        p = Params.from_flat(arrays, n_layers, len(arrays) > 2 * n_layers)
         for pdf in batches:
             x = Inputs(pdf, dense, sparse)
             yield pd.DataFrame({id_col: pdf[id_col], name: _predict(cfg, p, x)})
