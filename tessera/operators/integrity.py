@@ -201,10 +201,13 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
             F.when(~same, F.lit("conflicting_key")),
             F.when(copy_no > 1, F.lit("repeated_copy"))))
     else:
+        # the first valid row of each key in load order wins: a per-key
+        # minimum (reduced map-side) joined back to the rows
         order = spec.order or key[0]
-        first = F.row_number().over(Window.partitionBy(*key, valid).orderBy(order))
-        out = out.withColumn("reason", F.coalesce(
-            "reason", F.when(first > 1, F.lit("repeated_key"))))
+        firsts = out.where(valid).groupBy(*key).agg(F.min(order).alias("_first"))
+        out = out.join(firsts, key, "left").withColumn("reason", F.coalesce(
+            "reason", F.when(F.col(order) != F.col("_first"), F.lit("repeated_key")))) \
+            .drop("_first")
     return out
 
 

@@ -87,3 +87,84 @@ def test_load_writes_tables(spark, sf001, tmp_out):
     q = spark.read.parquet(os.path.join(out, "quarantine"))
     assert q.count() == sum(r.rejected for r in res.collect())
     assert isinstance(pd.DataFrame(), pd.DataFrame)
+
+
+def _pandas_load(sf):
+    """The load rules written out row by row in pandas."""
+    import re
+    t = {n: pd.read_parquet(f"{sf}/{n}.parquet") for n in
+         ["department", "course", "student", "section", "takes"]}
+    lengths = {"dept_name": 20, "building": 15, "course_id": 8, "title": 50, "ID": 5,
+               "name": 20, "sec_id": 8, "semester": 6, "room_number": 7, "time_slot_id": 4,
+               "grade": 2}
+    keys = {"department": ["dept_name"], "course": ["course_id"], "student": ["ID"],
+            "section": ["course_id", "sec_id", "semester", "year"],
+            "takes": ["ID", "course_id", "sec_id", "semester", "year"]}
+    acc = {}
+    out = {}
+
+    def isnull(v):
+        return v is None or (isinstance(v, float) and v != v)
+
+    for name in ["department", "course", "student", "section", "takes"]:
+        df = t[name]
+        ok = []
+        for row in df.to_dict("records"):
+            good = True
+            for c, n in lengths.items():
+                if c in row and not isnull(row[c]) and len(row[c]) > n:
+                    good = False
+            if any(isnull(row[k]) for k in keys[name]):
+                good = False
+            if name == "department" and not isnull(row["budget"]) and not row["budget"] > 0:
+                good = False
+            if name == "course" and not isnull(row["credits"]) and not row["credits"] > 0:
+                good = False
+            if name == "student":
+                if isnull(row["name"]):
+                    good = False
+                tc = row["tot_cred"]
+                if not isnull(tc):
+                    s = tc.strip()
+                    if not re.fullmatch(r"-?[0-9]+", s) or len(s.lstrip("-")) > 3 or int(s) < 0:
+                        good = False
+            if name == "section":
+                if row["semester"] not in ("Fall", "Winter", "Spring", "Summer"):
+                    good = False
+                if not isnull(row["year"]) and not (1701 < row["year"] < 2100):
+                    good = False
+            if name in ("course", "student") and not isnull(row["dept_name"]):
+                if row["dept_name"] not in acc["department"]:
+                    good = False
+            if name == "section" and row["course_id"] not in acc["course"]:
+                good = False
+            if name == "takes":
+                if row["ID"] not in acc["student"]:
+                    good = False
+                k = (row["course_id"], row["sec_id"], row["semester"], row["year"])
+                if k not in acc["section"]:
+                    good = False
+            ok.append(good)
+        df = df.assign(_ok=ok)
+        valid = df[df._ok]
+        if name in ("section", "takes"):
+            first = valid.sort_values("load_id").drop_duplicates(keys[name])
+            accepted = first
+        else:
+            cols = [c for c in df.columns if c != "_ok"]
+            distinct = valid.drop_duplicates(cols).groupby(keys[name][0]).size()
+            good_keys = set(distinct[distinct == 1].index)
+            accepted = valid[valid[keys[name][0]].isin(good_keys)].drop_duplicates(cols)
+        if name == "section":
+            acc[name] = set(map(tuple, accepted[keys[name]].values))
+        else:
+            acc[name] = set(accepted[keys[name][0]]) if len(keys[name]) == 1 else None
+        out[name] = (len(accepted), len(df) - len(accepted))
+    return out
+
+
+def test_university_load_matches_rules(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        got = {r.table_name: (r.accepted, r.rejected)
+               for r in university.university_load(spark, folder).collect()}
+        assert got == _pandas_load(folder)
