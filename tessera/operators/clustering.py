@@ -37,6 +37,32 @@ def sq_dist(a: Column, b: Column) -> Column:
                        F.lit(0.0), lambda acc, v: acc + v)
 
 
+def pair_distances(red: DataFrame, blue: DataFrame, p: float = 2.0, block: str | None = None,
+                   broadcast_limit: int = 100_000) -> DataFrame:
+    """``(red_id, blue_id, distance)`` for every red-blue pair (p-norm).
+
+    With ``block``, only pairs sharing a block value are formed (an equi-join).
+    Without it every pair is emitted, so the blue side must be small: it is
+    broadcast after a size check.
+    """
+    r = red.select(F.col("id").alias("red_id"), F.col("features").alias("_rf"),
+                   *([F.col(block).alias("_blk")] if block else []))
+    b = blue.select(F.col("id").alias("blue_id"), F.col("features").alias("_bf"),
+                    *([F.col(block).alias("_blk")] if block else []))
+    if block:
+        pairs = r.join(b, "_blk")
+    else:
+        n = b.count()
+        if n > broadcast_limit:
+            raise ValueError(f"{n} blue points: give a block column to pair within blocks")
+        pairs = r.join(F.broadcast(b), how="inner")
+    diff = F.zip_with("_rf", "_bf", lambda x, y: F.pow(F.abs(x - y), F.lit(p)))
+    dist = F.pow(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v), F.lit(1.0 / p))
+    if p == 2.0:
+        dist = F.sqrt(sq_dist(F.col("_rf"), F.col("_bf")))
+    return pairs.select("red_id", "blue_id", dist.alias("distance"))
+
+
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
     return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
 

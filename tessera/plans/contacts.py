@@ -121,12 +121,8 @@ def red_blue_distances(spark: SparkSession, data_dir: str, n: int = 1500) -> Dat
     if n > MAX_PAIR_SLICE:
         raise ValueError(f"n = {n} would emit more than {MAX_PAIR_SLICE ** 2} pairs")
     pts = slice_per_group(contact_points(spark, data_dir), ["colour"], ["id"], 0, n)
-    red = pts.where(F.col("colour") == 1).select(F.col("id").alias("red_id"),
-                                                 F.col("features").alias("rf"))
-    blue = pts.where(F.col("colour") == 0).select(F.col("id").alias("blue_id"),
-                                                  F.col("features").alias("bf"))
-    return red.join(F.broadcast(blue), how="inner").select(
-        "red_id", "blue_id", F.sqrt(cl.sq_dist(F.col("rf"), F.col("bf"))).alias("distance"))
+    return cl.pair_distances(pts.where(F.col("colour") == 1), pts.where(F.col("colour") == 0),
+                             broadcast_limit=MAX_PAIR_SLICE)
 
 
 def red_blue_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,21 @@ def test_university_load_matches_rules(spark, sf001, odd_dir):
         got = {r.table_name: (r.accepted, r.rejected)
                for r in university.university_load(spark, folder).collect()}
         assert got == _pandas_load(folder)
+
+
+def test_fd_audit_brute_force(spark, sf001):
+    rules = pd.read_parquet(f"{sf001}/func_dep.parquet").drop_duplicates()
+    want = {}
+    for t, a, b in rules.itertuples(index=False):
+        if t == "func_dep":
+            continue
+        df = pd.read_parquet(f"{sf001}/{t}.parquet")
+        df = df[df[a].notna()]
+        nb = df.assign(_b=df[b].astype(object).where(df[b].notna(), "\0")) \
+               .groupby(a)["_b"].nunique()
+        rows = df.groupby(a).size()
+        bad = nb[nb >= 2].index
+        want[(t, a, b)] = (len(nb), len(bad), int(rows[bad].sum()))
+    got = {(r.table_name, r.a, r.b): (r.determinants, r.violating_determinants, r.violating_rows)
+           for r in university.fd_audit(spark, sf001).collect()}
+    assert got == want
