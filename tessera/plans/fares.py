@@ -54,6 +54,16 @@ def _latest_first():
         F.col("captured_at").desc(), F.col("page_id").desc())
 
 
+def fare_vendor_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route and vendor: searches that vendor won, and its average and
+    lowest winning price; where each vendor is cheapest."""
+    best = of.cheapest(of.latest_offers(_parsed(spark, data_dir))).where(
+        F.col("vendor").isNotNull())
+    return best.groupBy("origin", "destination", "vendor").agg(
+        F.count(F.lit(1)).alias("wins"), F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"))
+
+
 def fare_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's latest price and airline side by side per search."""
     return of.price_matrix(of.latest_offers(_parsed(spark, data_dir)))
@@ -133,3 +143,10 @@ SELECT r.search_id,
   max(airline) FILTER (WHERE vendor = 'flyquote') AS flyquote_airline
 FROM route r LEFT JOIN kept k ON k.search_id = r.search_id GROUP BY r.search_id
 """
+
+FARE_VENDOR_WINS_SQL = f"""
+WITH c AS ({FARE_COMPARISON_SQL})
+SELECT origin, destination, vendor, count(*)::BIGINT AS wins, avg(price) AS avg_price,
+       min(price) AS min_price
+FROM c WHERE vendor IS NOT NULL GROUP BY ALL
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions import leading_year as ev_year
 from tessera.operators import events as ev
 from tessera.sources import read_table, read_term_list, write_bracketed_text
 
@@ -72,6 +73,19 @@ def date_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("count").desc(), F.col("date"))
 
 
+def entity_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions of every listed entity per leading year of year-granular
+    events: when each entity is talked about. Same matching rules as the
+    entity report (categories need not be set); events without a valid
+    year are left out."""
+    events = ev.year_granular(_events(spark, data_dir)).select(
+        "description", ev_year("date").alias("year")).where(
+        F.col("description").isNotNull() & F.col("year").isNotNull())
+    terms = ev.clean_terms(read_table(spark, data_dir, "entity_terms"))
+    hits = events.join(F.broadcast(terms), F.instr(events.description, terms.entity) > 0)
+    return hits.groupBy("entity", "year").count()
+
+
 ENTITY_MENTION_REPORT_SQL = """
 WITH terms AS (
   SELECT DISTINCT term AS entity FROM entity_terms
@@ -116,3 +130,15 @@ DATE_RANK_REPORT_SQL = f"""
 SELECT date, count, (rank() OVER (ORDER BY count DESC))::INTEGER AS rank
 FROM ({DATE_COUNT_REPORT_SQL}) ORDER BY count DESC, date
 """
+
+ENTITY_YEAR_COUNTS_SQL = f"""
+WITH terms AS (
+  SELECT DISTINCT term AS entity FROM entity_terms
+  WHERE term IS NOT NULL AND NOT regexp_full_match(term, '\\s*')
+),
+e AS (SELECT description, TRY_CAST(split_part(date, '/', 1) AS INTEGER) AS year FROM history_events
+      WHERE contains(granularity, 'year') AND regexp_full_match(split_part(date, '/', 1), '-?[0-9]+')
+        AND description IS NOT NULL)
+SELECT t.entity, e.year, count(*)::BIGINT AS count
+FROM e JOIN terms t ON instr(e.description, t.entity) > 0 WHERE e.year IS NOT NULL GROUP BY ALL
+"""

@@ -45,6 +45,8 @@ PAIRS = {
     "fare_search_urls": (fares.fare_search_urls, fares.FARE_SEARCH_URLS_SQL),
     "fare_comparison": (fares.fare_comparison, fares.FARE_COMPARISON_SQL),
     "fare_price_matrix": (fares.fare_price_matrix, fares.FARE_PRICE_MATRIX_SQL),
+    "fare_vendor_wins": (fares.fare_vendor_wins, fares.FARE_VENDOR_WINS_SQL),
+    "entity_year_counts": (history.entity_year_counts, history.ENTITY_YEAR_COUNTS_SQL),
     "essay_sentences": (essays.essay_sentences, essays.ESSAY_SENTENCES_SQL),
     "essay_tokens": (essays.essay_tokens, essays.ESSAY_TOKENS_SQL),
     "essay_lengths": (essays.essay_lengths, essays.ESSAY_LENGTHS_SQL),
