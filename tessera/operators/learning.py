@@ -15,7 +15,6 @@ from __future__ import annotations
 import io
 import json
 import math
-from dataclasses import asdict
 from typing import Sequence
 
 import numpy as np
@@ -153,9 +152,6 @@ class FittedNetwork:
     def __init__(self, cfg: NetConfig, params: Params, n_in: int, history: list[dict]):
         self.cfg, self.params, self.n_in, self.history = cfg, params, n_in, history
 
-    def penalised_history(self) -> list[dict]:
-        return self.history
-
 
 def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label: str,
                 dense: str | None = "features", sparse: tuple[str, str] | None = None,
@@ -253,9 +249,6 @@ def score_network(df: DataFrame, model: FittedNetwork, id_col: str,
     return df.select(id_col, *feats).mapInPandas(run, f"{id_col} {id_type}, {name} double")
 
 
-def config_dict(cfg: NetConfig) -> dict:
-    return asdict(cfg)
-
 
 def cross_entropy(df: DataFrame, onehot: str, probs: str, floor: float = 1e-15) -> Column:
     """Mean over rows of -sum(y * ln p), p clamped to at least ``floor``

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import clustering as cl
 from tessera.operators import events as ev
 from tessera.operators import integrity as ig
 from tessera.operators import offers as of
@@ -292,9 +291,3 @@ def coarsen(fine: DataFrame, size: int, dim: int, max_shift: int = 62) -> DataFr
     return merged.select("colour", F.xxhash64("colour", "_c").alias("rep_id"), "weight",
                          F.array(*[F.col(f"s{i}") / F.col("weight") for i in range(dim)])
                          .alias("features"), "sq_norm")
-
-
-def centres_of(summary: DataFrame, k: int, seed: int = 42) -> list:
-    """k-means++ centres of a weighted summary (for use by callers)."""
-    return [c for _, c in cl.seed_centres(summary.withColumnRenamed("rep_id", "id"), k, seed,
-                                          weight="weight")]

@@ -1,6 +1,5 @@
 """Row positions, per-group slices and count ranks against brute force."""
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import first_by, rank_by_count, slice_per_group, with_position
