@@ -44,7 +44,7 @@ def _mentions_broadcast(ev: DataFrame, terms: DataFrame) -> DataFrame:
     return ev.join(F.broadcast(terms), F.instr(ev.description, terms.entity) > 0)
 
 
-def _mentions_by_gram(ev: DataFrame, terms: DataFrame) -> DataFrame:
+def _mentions_by_gram(ev: DataFrame, terms: DataFrame, keep: list[str]) -> DataFrame:
     """Substring join for large term lists; no pair of rows is compared
     unless they share a 3-gram, and short terms use the broadcast path."""
     short = terms.where(F.length("entity") < GRAM)
@@ -56,17 +56,30 @@ def _mentions_by_gram(ev: DataFrame, terms: DataFrame) -> DataFrame:
         lambda i: F.substring("description", i, GRAM)))))
     long_hits = (grams.join(long_terms, "gram")
                  .where(F.instr("description", F.col("entity")) > 0)
-                 .select("_event", "category1", "category2", "entity")
+                 .select("_event", *keep, "entity")
                  .dropDuplicates(["_event", "entity"])
                  .drop("_event"))
     n_short = short.count()
     if n_short > BROADCAST_TERMS:
         raise ValueError(f"{n_short} terms shorter than {GRAM} characters")
-    short_hits = _mentions_broadcast(ev, short).select(
-        "category1", "category2", "entity")
+    short_hits = _mentions_broadcast(ev, short).select(*keep, "entity")
     return long_hits.unionByName(short_hits)
 
 
+def mentions(events: DataFrame, terms: DataFrame, keep: list[str],
+             broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
+    """One row per (event, mentioned entity) with the ``keep`` columns.
+
+    A term list of checked size is broadcast and tested with ``instr``; a
+    longer one goes through the 3-gram equi-join. ``events`` needs a
+    ``description`` column.
+    """
+    ents = clean_terms(terms)
+    if ents.count() <= broadcast_limit:
+        return _mentions_broadcast(events, ents).select(*keep, "entity")
+    return _mentions_by_gram(events, ents, keep)
+
+
 def entity_list_counts(events: DataFrame, terms: DataFrame,
                        broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
     """Per listed entity, events mentioning it per (category1, category2).
@@ -74,12 +87,8 @@ def entity_list_counts(events: DataFrame, terms: DataFrame,
     An event counts once per entity and may count for several entities;
     entities with no mention have no row.
     """
-    ents = clean_terms(terms)
-    ev = countable_events(events)
-    if ents.count() <= broadcast_limit:
-        hits = _mentions_broadcast(ev, ents)
-    else:
-        hits = _mentions_by_gram(ev, ents)
+    hits = mentions(countable_events(events), terms, ["category1", "category2"],
+                    broadcast_limit)
     return (hits.groupBy("entity", "category1", "category2").count()
             .select("entity", "category1", "category2", "count"))
 

@@ -81,8 +81,7 @@ def entity_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ev.year_granular(_events(spark, data_dir)).select(
         "description", ev_year("date").alias("year")).where(
         F.col("description").isNotNull() & F.col("year").isNotNull())
-    terms = ev.clean_terms(read_table(spark, data_dir, "entity_terms"))
-    hits = events.join(F.broadcast(terms), F.instr(events.description, terms.entity) > 0)
+    hits = ev.mentions(events, read_table(spark, data_dir, "entity_terms"), ["year"])
     return hits.groupBy("entity", "year").count()
 
 
