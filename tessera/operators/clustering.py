@@ -302,13 +302,16 @@ def expand_weights(coreset: DataFrame, chunk: int = 10_000) -> DataFrame:
 
 def zorder_key(features: Column, lo: Sequence[float], hi: Sequence[float],
                bits: int = ZBITS) -> Column:
-    """Z-order code of the features quantised on [lo, hi] per dimension."""
+    """Z-order code of the features quantised from ``lo`` on one common
+    scale (the widest range), so the order follows unscaled Euclidean
+    distance: a feature with a small range only fills the low bits."""
     dim = len(lo)
     bits = min(bits, 62 // dim)
     top = (1 << bits) - 1
+    common = max((h - l) for l, h in zip(lo, hi)) or 1.0
     qs = []
     for d in range(dim):
-        span = (hi[d] - lo[d]) or 1.0
+        span = common
         q = F.floor((features[d] - F.lit(lo[d])) / F.lit(span) * F.lit(float(top)))
         qs.append(F.least(F.greatest(q, F.lit(0)), F.lit(top)).cast("long"))
     code = F.lit(0).cast("long")
@@ -370,15 +373,43 @@ def _solver(centres):
     return solve
 
 
+def _chunk_solver(centres):
+    """Solves one chunk holding points of both colours."""
+    solve = _solver(centres)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        red = pdf[pdf.colour == 1].rename(columns={"id": "rid", "features": "rf"})
+        blue = pdf[pdf.colour == 0].rename(columns={"id": "bid", "features": "bf"})
+        return solve(red[["rid", "rf"]], blue[["bid", "bf"]])
+    return run
+
+
+def _rank_aligned(points: DataFrame, key: Column, centres, block: int) -> DataFrame:
+    """Pairs block i of red with block i of blue, blocks cut by rank in each
+    colour; pairs min(red, blue) points whatever their layout."""
+    blocked = cut_lineage(_blocked(points, key, block))
+    red = blocked.where(F.col("colour") == 1).select(
+        F.col("block").alias("rblock"), F.col("id").alias("rid"), F.col("features").alias("rf"))
+    blue = blocked.where(F.col("colour") == 0).select(
+        F.col("block").alias("bblock"), F.col("id").alias("bid"), F.col("features").alias("bf"))
+    return red.groupBy("rblock").cogroup(blue.groupBy("bblock")).applyInPandas(
+        lambda r, bl: _solver(centres)(r, bl), _PAIR_SCHEMA)
+
+
 def match_pairs(points: DataFrame, centres: Sequence[Sequence[float]] | None = None,
-                block: int = BLOCK) -> DataFrame:
+                block: int = BLOCK, rounds: int = 6, min_progress: float = 0.05) -> DataFrame:
     """One-to-one pairs of red (colour 1) and blue (colour 0) points of least
-    total cost within blocks.
+    total cost within bounded chunks.
 
     Without ``centres`` the cost is the Euclidean distance; with them it is
     min over centres c of d(r, c) + d(b, c), and ``cluster`` is that best
-    centre (lowest index on ties). Unpaired surplus points are returned with
-    a NULL partner.
+    centre (lowest index on ties). Both colours are ordered together by a
+    locality key and cut into chunks of ``2 * block`` points, each solved
+    exactly in its own task; points left unpaired (a chunk rarely holds
+    equal colours) are re-ordered and re-chunked in later rounds. When a
+    round pairs few points, the rest is paired block by block by rank
+    within each colour, which pairs min(red, blue) points. Unpaired surplus
+    points are returned with a NULL partner.
     """
     ship_package(points.sparkSession)
     dim = len(points.select("features").first()[0])
@@ -391,14 +422,32 @@ def match_pairs(points: DataFrame, centres: Sequence[Sequence[float]] | None = N
         near = nearest(F.col("features"), centres)["i"].cast("long")
         key = F.shiftleft(near, bits * dim).bitwiseOR(
             zorder_key(F.col("features"), b[0], b[1], bits))
-    blocked = _blocked(points, key, block)
-    blocked = cut_lineage(blocked)
-    red = blocked.where(F.col("colour") == 1).select(
-        F.col("block").alias("rblock"), F.col("id").alias("rid"), F.col("features").alias("rf"))
-    blue = blocked.where(F.col("colour") == 0).select(
-        F.col("block").alias("bblock"), F.col("id").alias("bid"), F.col("features").alias("bf"))
-    return red.groupBy("rblock").cogroup(blue.groupBy("bblock")).applyInPandas(
-        lambda r, bl: _solver(centres)(r, bl), _PAIR_SCHEMA)
+    remaining = points.select("id", "colour", "features")
+    found = []
+    for _ in range(rounds):
+        counts = {r.colour: r["count"] for r in remaining.groupBy("colour").count().collect()}
+        smaller = min(counts.get(0, 0), counts.get(1, 0))
+        if smaller == 0:
+            break
+        pos = with_position(remaining.withColumn("_key", key), ["_key", "id"], name="_pos")
+        chunks = pos.select(F.floor(F.col("_pos") / (2 * block)).alias("_chunk"),
+                            "id", "colour", "features")
+        out = cut_lineage(chunks.groupBy("_chunk").applyInPandas(_chunk_solver(centres),
+                                                                 _PAIR_SCHEMA))
+        paired = out.where(F.col("red_id").isNotNull() & F.col("blue_id").isNotNull())
+        found.append(paired)
+        left = out.where(F.col("red_id").isNull() | F.col("blue_id").isNull())
+        remaining = left.select(
+            F.coalesce("red_id", "blue_id").alias("id"),
+            F.when(F.col("red_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("colour"),
+            F.coalesce("red_features", "blue_features").alias("features"))
+        if paired.count() < min_progress * smaller:
+            break
+    found.append(_rank_aligned(remaining, key, centres, block))
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def fairlets(points: DataFrame, block: int = BLOCK) -> DataFrame:
