@@ -117,3 +117,13 @@ def test_equal_colours_keeps_first_ids(spark, sf001):
     m = min(len(v) for v in by_colour.values())
     got = {c: sorted(r.id for r in eq.where(F.col("colour") == c).collect()) for c in (0, 1)}
     assert got == {c: v[:m] for c, v in by_colour.items()}
+
+
+def test_blocked_matching_cost_close_to_exact(spark, sf001):
+    pts = contacts._fair_points(spark, sf001)
+    n = pts.count() // 2
+    exact = cl.match_pairs(pts, block=n).agg(F.sum("cost")).first()[0]
+    blocked = cl.match_pairs(pts, block=32)
+    rows = blocked.collect()
+    assert sum(1 for r in rows if r.red_id is not None and r.blue_id is not None) == n
+    assert sum(r.cost for r in rows if r.cost is not None) <= 1.5 * exact
