@@ -424,10 +424,10 @@ def match_pairs(points: DataFrame, centres: Sequence[Sequence[float]] | None = N
             zorder_key(F.col("features"), b[0], b[1], bits))
     remaining = points.select("id", "colour", "features")
     found = []
-    for _ in range(rounds):
+    for round_no in range(rounds + 1):
         counts = {r.colour: r["count"] for r in remaining.groupBy("colour").count().collect()}
         smaller = min(counts.get(0, 0), counts.get(1, 0))
-        if smaller == 0:
+        if smaller == 0 or round_no == rounds:
             break
         pos = with_position(remaining.withColumn("_key", key), ["_key", "id"], name="_pos")
         chunks = pos.select(F.floor(F.col("_pos") / (2 * block)).alias("_chunk"),
@@ -442,8 +442,20 @@ def match_pairs(points: DataFrame, centres: Sequence[Sequence[float]] | None = N
             F.when(F.col("red_id").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("colour"),
             F.coalesce("red_features", "blue_features").alias("features"))
         if paired.count() < min_progress * smaller:
+            counts = {r.colour: r["count"]
+                      for r in remaining.groupBy("colour").count().collect()}
+            smaller = min(counts.get(0, 0), counts.get(1, 0))
             break
-    found.append(_rank_aligned(remaining, key, centres, block))
+    if smaller > 0:
+        found.append(_rank_aligned(remaining, key, centres, block))
+    else:
+        # only one colour is left: nothing more can be paired
+        found.append(remaining.select(
+            F.when(F.col("colour") == 1, F.col("id")).alias("red_id"),
+            F.when(F.col("colour") == 0, F.col("id")).alias("blue_id"),
+            F.lit(None).cast("double").alias("cost"), F.lit(None).cast("int").alias("cluster"),
+            F.when(F.col("colour") == 1, F.col("features")).alias("red_features"),
+            F.when(F.col("colour") == 0, F.col("features")).alias("blue_features")))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
