@@ -4,7 +4,7 @@ scans read only the columns a job uses."""
 import pytest
 
 from test_oracles import PAIRS
-from tessera.plans import fares, history
+from tessera.plans import fares, history, university
 
 
 def _plan(df):
@@ -32,3 +32,11 @@ def test_entity_scan_is_pruned_and_filtered(spark, sf001):
 def test_fare_comparison_one_shuffle(spark, sf001):
     plan = _plan(fares.fare_comparison(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_keyed_changes_reduce_before_shuffle(spark, sf001):
+    from tessera.plans import enrolments
+    plan = _plan(enrolments.takes_upsert(spark, sf001))
+    assert "partial_max_by" in plan
+    plan = _plan(university.foreign_key_violations(spark, sf001))
+    assert "partial_count" in plan
