@@ -19,10 +19,11 @@ _BUCKET = "_pos_bucket"
 _OFFSET = "_pos_offset"
 
 
-def _cut_points(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: int) -> list:
+def _cut_points(df: DataFrame, keys: Sequence[str], n_buckets: int, seed: int,
+                total: int | None = None) -> list:
     """Up to ``n_buckets - 1`` ascending cut points of ``keys`` from a seeded
     sample of about 40 rows per bucket."""
-    total = df.count()
+    total = df.count() if total is None else total
     if total == 0 or n_buckets <= 1:
         return []
     fraction = min(1.0, 40.0 * n_buckets / total)
@@ -60,7 +61,7 @@ def _bucket_of(df: DataFrame, keys: Sequence[str], cuts: list) -> Column:
 def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
                   name: str = "position", start: int = 0,
                   n_buckets: int | None = None, seed: int = 17,
-                  group_broadcast_limit: int = 100_000) -> DataFrame:
+                  group_broadcast_limit: int = 100_000, total: int | None = None) -> DataFrame:
     """Adds a gap-free position in ``order`` (restarting per ``by`` group).
 
     Rows are cut into range buckets of ``(by, order)`` at cut points taken
@@ -74,7 +75,8 @@ def with_position(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
     keys = [*by, *order]
     spark = df.sparkSession
     n_buckets = n_buckets or max(1, shuffle_partitions(spark))
-    bucketed = df.withColumn(_BUCKET, _bucket_of(df, keys, _cut_points(df, keys, n_buckets, seed)))
+    cuts = _cut_points(df, keys, n_buckets, seed, total)
+    bucketed = df.withColumn(_BUCKET, _bucket_of(df, keys, cuts))
     counts = bucketed.groupBy(_BUCKET).count()
     offsets = counts.select(
         _BUCKET,

@@ -44,7 +44,7 @@ def ordered_split(df: DataFrame, order: str, cuts: tuple[str, str] = ("0.8", "0.
     n = df.count()
     train_end = math.floor(Fraction(cuts[0]) * n)
     val_end = math.floor(Fraction(cuts[1]) * n)
-    pos = with_position(df, [order])
+    pos = with_position(df, [order], total=n)
     return pos.withColumn("part", F.when(F.col("position") <= train_end, F.lit("train"))
                           .when(F.col("position") <= val_end, F.lit("validation"))
                           .otherwise(F.lit("test")))
