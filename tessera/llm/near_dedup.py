@@ -117,6 +117,12 @@ def _confirmed(percent: int):
     return run
 
 
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Adds the smallest node of each bucket that has more than one."""
+    centres = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("centre"))
+    return members.join(centres.filter("n > 1").select("bucket", "centre"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups documents whose 5-word shingle sets are ``percent`` % alike or more.
 
@@ -125,13 +131,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id reachable over links) and kept (doc_id = component_id).
 
     Documents with equal sets form one node, so copies cost nothing further.
-    Nodes meet in the buckets of banded minima. Each bucket links its members
-    to one centre, and each link is confirmed on the full sets. Where that
-    leaves a bucket in several components, more centres follow, twice as many
-    each time, until its members are joined or all pairs that could join
-    components are tried; no bucket is cut short.
+    Nodes meet in the buckets of banded minima. Every bucket links its members
+    to one centre, its smallest doc_id, and each link is confirmed on the full
+    sets. Members that end in another component than their centre form a
+    second star. So the number of pairs grows with the number of nodes, not
+    with the square of a group. Two documents at 85 % share 11 of 36 bands on
+    average, none about once in a million. If a centre is like neither of two
+    linked documents, these also agree where it differs, and so meet in
+    buckets without it.
 
-    At 85 % two documents miss all 36 bands about once in a million.
     A null or blank text has no shingles and is its own component. Rows that
     share a doc_id count as one document. A row without doc_id links with its
     exact copies only. An empty table gives an empty result.
@@ -145,42 +153,27 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = saved(nodes, "nodes")
     members = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                            F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("centre")
-                                           ).filter("members > 1")
-    members = saved(members.join(shared, "bucket"), "buckets")
+    members = saved(_with_centres(members), "buckets")
     sizes = nodes.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size"))
     texts = saved(rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    def confirmed(stars: DataFrame) -> DataFrame:
+        alike = f"100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
+        pairs = (stars.filter("node <> centre").select("node", "size", "centre").distinct().join(sizes, "centre")
+                 .filter(alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
         both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
         return saved(map_batches(both.select("a", "b", "text_a", "text_b"), _confirmed(percent),
                                  "a long, b long"), "confirmed")
 
-    alike = f"100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
-    links = confirmed(members.filter("node <> centre").select("node", "size", "centre").distinct()
-                      .join(sizes, "centre").filter(alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
-    members = members.drop("centre")
-    centres = 4
-    while True:
-        groups = components(links)
-        members = members.drop("component").join(groups, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        split = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low <> high").select("bucket"))
-        # Buckets of at most centres / 2 members have had all their pairs tried.
-        members = saved(members.filter(F.col("members") > (centres // 2 if centres > 4 else 2))
-                        .join(split, "bucket"), "buckets")
-        if members.isEmpty():
-            break
-        chosen = members.filter(F.pmod(F.xxhash64("node", "bucket"), F.col("members")) < centres).select(
-            "bucket", F.col("node").alias("centre"), F.col("size").alias("centre_size"),
-            F.col("component").alias("other"))
-        links = links.union(confirmed(
-            members.join(chosen, "bucket").filter("component <> other").filter(alike)
-            .select(F.col("centre").alias("a"), F.col("node").alias("b"))))
-        centres *= 2
+    links = confirmed(members)
+    groups = components(links)
+    apart = (members.join(groups, "node", "left")
+             .join(groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_component")),
+                   "centre", "left")
+             .filter(F.coalesce("component", "node") != F.coalesce("centre_component", "centre"))
+             .select("node", "size", "bucket"))
+    groups = components(links.union(confirmed(saved(_with_centres(apart), "buckets"))))
     found = (nodes.select("set_id", F.col("doc_id").alias("node")).join(groups, "node", "left")
              .select("set_id", F.coalesce("component", "node").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
