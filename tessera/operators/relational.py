@@ -209,3 +209,9 @@ def align_by_position(left: DataFrame, left_order: str, right: DataFrame,
     lp = with_position(left, [left_order], name="_pos")
     rp = with_position(right, [right_order], name="_pos")
     return lp.join(rp, "_pos").drop("_pos")
+
+
+def range_bucket(df: DataFrame, order: Sequence[str], n_buckets: int, seed: int = 17) -> Column:
+    """Number of the range bucket that each row of ``df`` falls into by
+    ``order``, from 0 upwards; about equally many rows fall into each."""
+    return _bucket_of(df, order, _cut_points(df, order, n_buckets, seed))
