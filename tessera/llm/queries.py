@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.llm.fingerprints import fingerprints_of_edits
 from tessera.llm.language import identify_languages
 from tessera.llm.main_text import main_text
 from tessera.llm.mixing import plan_mix
@@ -78,6 +79,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and its half-replaced version, and how alike they are."""
+    return fingerprints_of_edits(_table(spark, data_dir, "documents"))
+
+
 def labelled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities that every document is good and that it is toxic, learnt from the labelled ones."""
     return document_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
