@@ -48,7 +48,9 @@ class _WordIds:
         return self.ids[0], (np.cumsum(self.sizes) - self.sizes)[slots], self.sizes[slots]
 
 
-_word_ids = lru_cache(maxsize=2)(_WordIds)
+@lru_cache(maxsize=2)
+def _word_ids(definition: str) -> _WordIds:
+    return _WordIds(definition)
 
 
 def _document_ids(texts: pa.Array, words: _WordIds) -> tuple[np.ndarray, np.ndarray]:

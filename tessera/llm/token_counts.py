@@ -100,7 +100,9 @@ class _Counter:
         return np.array(counts, dtype=np.int64)
 
 
-_counter = lru_cache(maxsize=2)(_Counter)
+@lru_cache(maxsize=2)
+def _counter(definition: str) -> _Counter:
+    return _Counter(definition)
 
 
 def _count(texts: pa.Array, counter: _Counter) -> np.ndarray:
