@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WORD_CHARS = r"[\p{L}\p{N}_]"
 WORD_RUN = WORD_CHARS + "+"
 TERM_RUN = WORD_CHARS + "{2,}"
-SIGNED_INT = r"^-?[0-9]+$"
+SIGNED_INT = r"^-?[0-9]+\z"
 
 
 def col(c: str | Column) -> Column:

@@ -115,8 +115,8 @@ def change_feed(before: DataFrame, after: DataFrame, key: Sequence[str], version
     """Rows of ``after`` that are new or were touched, with old and new images.
 
     A row was touched when its ``version`` is newer than that of the same
-    complete key in ``before``; a key absent from ``before`` (a NULL-key row
-    included) is an insert.
+    complete key in ``before``; a key absent from ``before`` is an insert. So
+    is a row with a NULL in its key, unless ``before`` has its ``version``.
     """
     complete = F.lit(True)
     for k in key:
@@ -124,7 +124,8 @@ def change_feed(before: DataFrame, after: DataFrame, key: Sequence[str], version
     old = before.where(complete).select(
         *key, F.col(version).alias("_old_version"),
         *[F.col(c).alias(f"old_{c}") for c in images])
-    joined = after.join(old, list(key), "left")
+    loaded = before.where(~complete).select(version)
+    joined = after.join(loaded, version, "left_anti").join(old, list(key), "left")
     changed = F.col("_old_version").isNull() | (F.col(version) > F.col("_old_version"))
     return joined.where(changed).withColumn(
         "op", F.when(F.col("_old_version").isNull(), F.lit("insert")).otherwise(F.lit("update")))

@@ -179,7 +179,7 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
 
     Row rules come first, then references against the accepted parent rows,
     then repeated keys: with ``collapse_copies`` identical repeats collapse
-    to one accepted row and a key whose valid rows differ is rejected
+    to one accepted row and a key whose rows differ, valid or not, is rejected
     entirely; otherwise the valid row with the lowest load order wins.
     """
     out = df.withColumn("reason", row_reasons(df, spec))
@@ -194,7 +194,7 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
     if collapse_copies:
         whole = F.struct(*[F.col(c) for c in data_cols])
         w = Window.partitionBy(*key)
-        same = (F.min(F.when(valid, whole)).over(w).eqNullSafe(F.max(F.when(valid, whole)).over(w)))
+        same = F.min(whole).over(w) == F.max(whole).over(w)
         copy_no = F.row_number().over(Window.partitionBy(*key, valid).orderBy(*data_cols))
         out = out.withColumn("reason", F.coalesce(
             "reason",
@@ -294,13 +294,19 @@ def rules_for(rules: DataFrame, exempt: Sequence[str] = ("func_dep",)) -> list[t
 
 
 def fd_audit(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
-    """``fd_summary`` for every registered rule whose table and columns exist."""
+    """``fd_summary`` for every registered rule.
+
+    A rule whose table or columns don't exist has nothing to check: its counts are 0.
+    """
     parts = []
     for t, a, b in rules_for(rules):
         df = tables.get(t)
         if df is None or a not in df.columns or b not in df.columns:
-            continue
-        parts.append(fd_summary(df, a, b).select(
+            summary = rules.sparkSession.range(1).select(*[F.lit(0).cast("long").alias(c) for c in (
+                "determinants", "violating_determinants", "violating_rows")])
+        else:
+            summary = fd_summary(df, a, b)
+        parts.append(summary.select(
             F.lit(t).alias("table_name"), F.lit(a).alias("a"), F.lit(b).alias("b"), "*"))
     if not parts:
         return tables[next(iter(tables))].sparkSession.createDataFrame(

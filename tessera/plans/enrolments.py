@@ -201,7 +201,7 @@ SELECT a.load_id AS new_load_id, CASE WHEN b.load_id IS NULL THEN 'insert' ELSE
        b.load_id AS old_load_id
 FROM after a LEFT JOIN before b ON a.ID = b.ID AND a.course_id = b.course_id AND a.sec_id = b.sec_id
   AND a.semester = b.semester AND a.year = b.year
-WHERE b.load_id IS NULL OR a.load_id > b.load_id
+WHERE (b.load_id IS NULL OR a.load_id > b.load_id) AND a.load_id NOT IN (SELECT load_id FROM early)
 """
 
 YEAR_PARTITION_ROUTING_SQL = """

@@ -8,6 +8,8 @@ applies the rules set-wise.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,10 +178,11 @@ def university_load(spark: SparkSession, data_dir: str, out: str | None = None)
 
     Returns accepted and rejected row counts per table. With ``out``, every
     row of every table is validated first; then the target tables are
-    (re)created in Spark's catalog under database ``university`` at
-    ``out/tables`` (dropped children first, created parents first), accepted
-    rows are written with their declared types, and rejected rows go to
-    ``out/quarantine`` with their table and reason.
+    (re)created in Spark's catalog under database ``university`` (dropped
+    children first, created parents first), accepted rows are written with
+    their declared types, and rejected rows go to table ``quarantine`` with
+    their table and reason. Each load has a new folder under ``out``, so the
+    tables hold the last load only and earlier files stay as they are.
     """
     v = validated_tables(spark, data_dir, materialise=out is not None)
     counts = union_all([
@@ -189,8 +192,10 @@ def university_load(spark: SparkSession, data_dir: str, out: str | None = None)
         for n, d in v.items()])
     if out is None:
         return counts
-    manage_tables(spark, "university", DECLARED_TYPES, "drop", f"{out}/tables")
-    manage_tables(spark, "university", DECLARED_TYPES, "create", f"{out}/tables")
+    folder = f"{out}/load-{uuid.uuid4().hex[:12]}"
+    tables = DECLARED_TYPES | {"quarantine": [("table_name", "string"), ("reason", "string"), ("row", "string")]}
+    manage_tables(spark, "university", tables, "drop")
+    manage_tables(spark, "university", tables, "create", folder)
     for s in SPECS:
         d = v[s.name]
         acc = ig.accepted_rows(d, s, {"tot_cred": "decimal(3,0)"} if s.numeric_text else {})
@@ -199,7 +204,7 @@ def university_load(spark: SparkSession, data_dir: str, out: str | None = None)
         (d.where(F.col("reason").isNotNull())
          .select(F.lit(s.name).alias("table_name"), "reason",
                  F.to_json(F.struct(*[c for c in d.columns if c != "reason"])).alias("row"))
-         .write.mode("append").parquet(f"{out}/quarantine"))
+         .write.insertInto("university.quarantine"))
     return counts
 
 

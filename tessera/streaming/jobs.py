@@ -257,7 +257,13 @@ def stream_coreset(spark: SparkSession, data_dir: str, out: str | None = None,
 
 
 def coarsen(fine: DataFrame, size: int, dim: int, max_shift: int = 62) -> DataFrame:
-    """Merges grid cells per colour until at most ``size`` remain."""
+    """Merges grid cells per colour until at most ``size`` remain.
+
+    Cells are counted from the lowest one, so that halving their numbers
+    brings all of them together in the end.
+    """
+    low = fine.agg(*[F.min(F.col("cell")[d]) for d in range(dim)]).first()
+    fine = fine.withColumn("cell", F.array(*[F.col("cell")[d] - F.lit(low[d] or 0) for d in range(dim)]))
     colours = [r.colour for r in fine.select("colour").distinct().collect()]
     lo = {c: 0 for c in colours}
     hi = {c: max_shift * dim for c in colours}

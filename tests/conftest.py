@@ -1,20 +1,9 @@
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
-
-TABLES = [
-    "history_events", "entity_terms", "department", "course", "student", "section",
-    "takes", "func_dep", "bank_contacts", "essays", "songs", "fare_pages",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from tessera_support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -47,36 +36,3 @@ def odd_dir():
 @pytest.fixture()
 def tmp_out():
     return tempfile.mkdtemp(prefix="tessera-out-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}") if abs(v) >= 1e-9 else 0.0
-    if isinstance(v, Decimal):
-        return _norm(float(v))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(data_dir, sql):
-    con = duckdb.connect()
-    for t in TABLES:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v) for v in r) for r in out), key=repr)
-
-
-def assert_same(df, data_dir, sql):
-    got = rows_of(df)
-    want = duck_rows(data_dir, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    assert got == want

@@ -84,7 +84,7 @@ def test_load_writes_tables(spark, sf001, tmp_out):
     res = university.university_load(spark, sf001, out=out)
     counts = {r.table_name: r.accepted for r in res.collect()}
     assert spark.table("university.takes").count() == counts["takes"]
-    q = spark.read.parquet(os.path.join(out, "quarantine"))
+    q = spark.table("university.quarantine")
     assert q.count() == sum(r.rejected for r in res.collect())
     assert isinstance(pd.DataFrame(), pd.DataFrame)
 
@@ -152,7 +152,7 @@ def _pandas_load(sf):
             accepted = first
         else:
             cols = [c for c in df.columns if c != "_ok"]
-            distinct = valid.drop_duplicates(cols).groupby(keys[name][0]).size()
+            distinct = df.drop_duplicates(cols).groupby(keys[name][0]).size()
             good_keys = set(distinct[distinct == 1].index)
             accepted = valid[valid[keys[name][0]].isin(good_keys)].drop_duplicates(cols)
         if name == "section":

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root
+from tessera_support import assert_same, data_root
 from tessera.plans import contacts, enrolments, essays, fares, history, songs, university
 
 PAIRS = {

@@ -12,7 +12,7 @@ import time
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from tessera_support import rows_of
 from tessera.plans import enrolments, fares, history, university
 from tessera.streaming import jobs
 
