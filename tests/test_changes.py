@@ -27,7 +27,7 @@ def test_delete_refused_by_no_action_key(spark):
 
 def test_insert_rows_validates(spark):
     # made-up departments and courses, with a NULL reference and a repeat
-    dept = spark.createDataFrame([("Physics", "Watson", D("70000"))],
+    dept = spark.createDataFrame([("Physics", "North Hall", D("52500"))],
                                  "dept_name string, building string, budget decimal(12,2)")
     target = spark.createDataFrame([("PHY-101", "Mechanics", "Physics", D(4))],
                                    "course_id string, title string, dept_name string, "
