@@ -2,14 +2,15 @@
 
 Entity matching is a case-sensitive literal substring test. The term list is
 joined to the events in one scan: a checked-size term list is broadcast and
-tested with ``instr``; a larger list is matched through an equi-join on the
-3-character prefix of each term against the distinct 3-grams of each
-description, then verified with ``instr``. Both paths give the same rows.
+tested with ``instr``; a list of any larger size is matched through an
+equi-join of each term's first three characters with the distinct strings of
+up to three characters in each description, then verified with ``instr``. Both
+paths give the same rows, in batches and in streams.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import is_blank, leading_year
@@ -44,26 +45,19 @@ def _mentions_broadcast(ev: DataFrame, terms: DataFrame) -> DataFrame:
     return ev.join(F.broadcast(terms), F.instr(ev.description, terms.entity) > 0)
 
 
-def _mentions_by_gram(ev: DataFrame, terms: DataFrame, keep: list[str]) -> DataFrame:
-    """Substring join for large term lists; no pair of rows is compared
-    unless they share a 3-gram, and short terms use the broadcast path."""
-    short = terms.where(F.length("entity") < GRAM)
-    long_terms = terms.where(F.length("entity") >= GRAM).withColumn(
-        "gram", F.substring("entity", 1, GRAM))
-    ev_id = ev.withColumn("_event", F.monotonically_increasing_id())
-    grams = ev_id.withColumn("gram", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("description") - GRAM + 1, F.lit(1))),
-        lambda i: F.substring("description", i, GRAM)))))
-    long_hits = (grams.join(long_terms, "gram")
-                 .where(F.instr("description", F.col("entity")) > 0)
-                 .select("_event", *keep, "entity")
-                 .dropDuplicates(["_event", "entity"])
-                 .drop("_event"))
-    n_short = short.count()
-    if n_short > BROADCAST_TERMS:
-        raise ValueError(f"{n_short} terms shorter than {GRAM} characters")
-    short_hits = _mentions_broadcast(ev, short).select(*keep, "entity")
-    return long_hits.unionByName(short_hits)
+def _mentions_by_gram(ev: DataFrame, terms: DataFrame) -> DataFrame:
+    """Substring join for large term lists; no pair of rows is compared unless
+    the term's beginning occurs in the description. A term has one beginning
+    and a description lists each string once, so no pair is found twice."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length("description"), F.lit(1)))
+
+    def of_length(n: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(F.col("description"), i, F.lit(n)))
+
+    grams = F.array_distinct(F.concat(*[of_length(n) for n in range(1, GRAM + 1)]))
+    begun = terms.withColumn("gram", F.substring("entity", 1, GRAM))
+    return (ev.withColumn("gram", F.explode(grams)).join(begun, "gram")
+            .where(F.instr(F.col("description"), F.col("entity")) > 0))
 
 
 def mentions(events: DataFrame, terms: DataFrame, keep: list[str],
@@ -71,13 +65,13 @@ def mentions(events: DataFrame, terms: DataFrame, keep: list[str],
     """One row per (event, mentioned entity) with the ``keep`` columns.
 
     A term list of checked size is broadcast and tested with ``instr``; a
-    longer one goes through the 3-gram equi-join. ``events`` needs a
+    longer one goes through the equi-join on term beginnings. ``events`` needs a
     ``description`` column.
     """
     ents = clean_terms(terms)
     if ents.count() <= broadcast_limit:
         return _mentions_broadcast(events, ents).select(*keep, "entity")
-    return _mentions_by_gram(events, ents, keep)
+    return _mentions_by_gram(events, ents).select(*keep, "entity")
 
 
 def entity_list_counts(events: DataFrame, terms: DataFrame,

@@ -27,5 +27,19 @@ def test_literal_substrings(spark):
     terms = spark.createDataFrame([("50% Accord",), ("St. Amberlie",), ("Valmora",), ("",),
                                    ("  ",), ("Valmora",)], "term string")
     got = sorted(tuple(r) for r in ev.entity_list_counts(events, terms).collect())
+    assert got == sorted(tuple(r) for r in ev.entity_list_counts(events, terms, broadcast_limit=0).collect())
     assert got == [("50% Accord", "Law", "Valmora", 1), ("St. Amberlie", "Faith", "Valmora ", 1),
                    ("Valmora", "Trade", "Port", 1)]
+
+
+def test_long_list_of_short_terms(spark):
+    # made-up events; the terms are all strings of one and two letters, and a few longer ones
+    events = spark.createDataFrame([("abca", "x", "y"), ("", "x", "y"), ("b", "x", "z")],
+                                   "description string, category1 string, category2 string")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    terms = [*letters, *(a + b for a in letters for b in letters), "abca", "bcad"]
+    got = ev.entity_list_counts(events, spark.createDataFrame([(t,) for t in terms], "term string"),
+                                broadcast_limit=100)
+    want = {(t, "x", "y", 1) for t in ("a", "b", "c", "ab", "bc", "ca", "abca")} | {("b", "x", "z", 1)}
+    rows = [tuple(r) for r in got.collect()]
+    assert set(rows) == want and len(rows) == len(want)
