@@ -1,19 +1,17 @@
 """Feature preparation and data-parallel training of small networks.
 
 Scaling and pooling are array expressions. Networks train with parameter
-averaging: the training rows are hash-partitioned by id into fixed shards,
-sorted within each shard and checkpointed; every round sends the current
-weights to all shards (a broadcast whose size is fixed by the layer sizes),
-each shard runs mini-batch epochs on its own rows inside one
-``mapInPandas`` task, and the driver averages the returned weights by row
-count. With one shard this is exactly sequential mini-batch training, so
-all epochs run in a single round; with several shards a round is one epoch.
+averaging, in the same way at every table size: the training rows are hashed
+by id into ``SHARDS`` shards and checkpointed. In every round each shard gets
+the current weights and reads its rows in Arrow batches, training
+``LOCAL_EPOCHS`` epochs of mini-batches on each, so no task holds more than
+one batch. The weights are then summed on the executors, weighted by rows, and
+the driver receives one merged set.
 """
 
 from __future__ import annotations
 
 import io
-import json
 import math
 from typing import Sequence
 
@@ -27,8 +25,12 @@ from tessera.operators.netmath import (NetConfig, Params, SparseRows, backward,
                                        step)
 from tessera.session import cut_lineage, ship_package
 
-# Rows one shard holds in a single Python task.
-ROWS_PER_SHARD = 250_000
+# Tasks that train at the same time, and epochs between two merges of their weights.
+SHARDS = 4
+LOCAL_EPOCHS = 20
+# Summed values per row while weights are merged.
+SLOT = 1 << 16
+_ERRORS = 5
 
 
 # ------------------------------------------------------------ features
@@ -103,49 +105,57 @@ def _predict(cfg: NetConfig, p: Params, x: Inputs, batch: int = 4096) -> np.ndar
 
 
 def _shard_job(cfg: NetConfig, blob_bc, n_layers: int, dense, sparse, label: str,
-               epochs: int, start_epoch: int, eval_before: bool, eval_each: bool,
-               keep_cache: bool = True):
+               epochs: int, start_epoch: int, track: bool):
+    """Trains one shard for a round and returns what the shards are to sum up.
+
+    That is the number of training rows, five error sums per epoch (with
+    ``track``) and the weights times the number of rows. The first epoch's
+    errors are those of the weights as they were sent.
+    """
     def run(batches):
         from pyspark import TaskContext
-        pdf = pd.concat(list(batches), ignore_index=True)
         shard = TaskContext.get().partitionId()
         arrays = _unpack(blob_bc.value)
-        p = Params.from_flat(arrays, n_layers, len(arrays) > 2 * n_layers)
-        train = pdf[pdf["_train"]].reset_index(drop=True)
-        val = pdf[~pdf["_train"]].reset_index(drop=True)
-        xt, xv = Inputs(train, dense, sparse), Inputs(val, dense, sparse)
-        yt, yv = train[label].to_numpy(float), val[label].to_numpy(float)
-        last = (np.zeros(p.weights[0].shape[0]) if sparse is not None else None)
-        metrics = []
-
-        def evaluate(epoch):
-            et = float(((_predict(cfg, p, xt) - yt) ** 2).sum()) if xt.n else 0.0
-            ev = float(((_predict(cfg, p, xv) - yv) ** 2).sum()) if xv.n else 0.0
-            metrics.append({"epoch": epoch, "sse_train": et, "n_train": xt.n,
-                            "sse_val": ev, "n_val": xv.n, "penalty": penalty(cfg, p)})
-
-        if eval_before:
-            evaluate(start_epoch)
-        t = 0
-        for e in range(epochs):
-            rng = np.random.default_rng([cfg.seed, shard, start_epoch + e])
-            order = rng.permutation(xt.n)
-            for s in range(0, xt.n, cfg.batch):
-                idx = order[s:s + cfg.batch]
-                t += 1
-                out, cache = forward(cfg, p, xt.take(idx), train=True, rng=rng)
-                dout = loss_gradient(cfg, out, yt[idx])
-                gw, gb = backward(cfg, p, cache, dout)
-                step(cfg, p, gw, gb, t, last)
-            if eval_each:
-                evaluate(start_epoch + e + 1)
+        has_cache = len(arrays) > 2 * n_layers
+        sent = Params.from_flat(arrays, n_layers, has_cache)
+        p = Params.from_flat([a.copy() for a in arrays], n_layers, has_cache)
+        last = np.zeros(p.weights[0].shape[0]) if sparse is not None else None
+        errors = np.zeros((epochs + 1, _ERRORS))
+        rows = t = 0
+        for number, pdf in enumerate(batches):
+            train, val = pdf[pdf["_train"]], pdf[~pdf["_train"]]
+            xt, xv = Inputs(train, dense, sparse), Inputs(val, dense, sparse)
+            yt, yv = train[label].to_numpy(float), val[label].to_numpy(float)
+            rows += xt.n
+
+            def measured(q):
+                return [((_predict(cfg, q, xt) - yt) ** 2).sum(), xt.n,
+                        ((_predict(cfg, q, xv) - yv) ** 2).sum(), xv.n, penalty(cfg, q) * xt.n]
+
+            if track:
+                errors[0] += measured(sent)
+            for e in range(epochs):
+                rng = np.random.default_rng([cfg.seed, shard, start_epoch + e, number])
+                order = rng.permutation(xt.n)
+                for s in range(0, xt.n, cfg.batch):
+                    idx = order[s:s + cfg.batch]
+                    t += 1
+                    out, cache = forward(cfg, p, xt.take(idx), train=True, rng=rng)
+                    gw, gb = backward(cfg, p, cache, loss_gradient(cfg, out, yt[idx]))
+                    step(cfg, p, gw, gb, t, last)
+                if track:
+                    errors[e + 1] += measured(p)
         settle_sparse_cache(cfg, p, t, last)
-        arrays = p.flat() if keep_cache else p.weights + p.biases
-        yield pd.DataFrame({"n": [xt.n], "params": [_pack(arrays)],
-                            "metrics": [json.dumps(metrics)]})
+        sums = np.concatenate([[rows], errors.ravel(), *(a.ravel() * rows for a in p.flat())])
+        for slot, low in enumerate(range(0, len(sums), SLOT)):
+            yield pd.DataFrame({"slot": [slot], "sums": [sums[low:low + SLOT]]})
     return run
 
 
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"slot": rows["slot"].iloc[:1], "sums": [np.sum(np.stack(rows["sums"].to_numpy()), axis=0)]})
+
+
 class FittedNetwork:
     """A trained network: its settings, weights and per-epoch history."""
 
@@ -155,13 +165,16 @@ class FittedNetwork:
 
 def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label: str,
                 dense: str | None = "features", sparse: tuple[str, str] | None = None,
-                valid: DataFrame | None = None, rows_per_shard: int = ROWS_PER_SHARD,
-                track: bool = False) -> FittedNetwork:
+                valid: DataFrame | None = None, shards: int = SHARDS,
+                local_epochs: int = LOCAL_EPOCHS, track: bool = False) -> FittedNetwork:
     """Trains a network on ``train`` (and tracks ``valid`` when given).
 
-    With ``track``, the history holds per epoch the mean squared training
-    error plus the weight penalty, and the validation RMSE, both measured
-    with the weights at the end of that epoch.
+    ``shards`` tasks train at the same time and merge their weights after
+    every ``local_epochs`` epochs. With ``track``, the history holds per epoch
+    the mean squared training error, the weight penalty and the validation
+    RMSE after it. Where an epoch ends in a merge, these are the merged
+    network's; within a round each shard measures its own weights on its own
+    rows. An empty ``train`` leaves the starting weights.
     """
     spark = train.sparkSession
     ship_package(spark)
@@ -170,63 +183,39 @@ def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label:
     data = train.select(*cols).withColumn("_train", F.lit(True))
     if valid is not None:
         data = data.unionByName(valid.select(*cols).withColumn("_train", F.lit(False)))
-    n = train.count()
-    n_shards = max(1, math.ceil(n / rows_per_shard))
-    data = cut_lineage(data.repartition(n_shards, id_col).sortWithinPartitions(id_col))
-    params = init_params(cfg, n_in)
-    n_layers = len(params.weights)
-    schema = "n long, params binary, metrics string"
-    history: list[dict] = []
-    epochs_per_round = cfg.epochs if n_shards == 1 else 1
+    # Hash order, so that a batch is a fair draw of its shard.
+    data = cut_lineage(data.repartition(shards, id_col).sortWithinPartitions(F.xxhash64(id_col), id_col))
+    arrays = init_params(cfg, n_in).flat()
+    n_layers = len(arrays) // (4 if cfg.optimizer == "rmsprop" else 2)
+    history: dict[int, np.ndarray] = {}
     epoch = 0
-    while epoch < cfg.epochs:
-        e = min(epochs_per_round, cfg.epochs - epoch)
-        bc = spark.sparkContext.broadcast(_pack(params.flat()))
-        single = n_shards == 1
-        last_round = epoch + e >= cfg.epochs
-        job = _shard_job(cfg, bc, n_layers, dense, sparse, label, e, epoch,
-                         eval_before=track and not single and epoch > 0,
-                         eval_each=track and single, keep_cache=not last_round)
-        out = data.mapInPandas(job, schema).collect()
+    while epoch < cfg.epochs or track and epoch not in history:
+        epochs = min(local_epochs, cfg.epochs - epoch)
+        bc = spark.sparkContext.broadcast(_pack(arrays))
+        job = _shard_job(cfg, bc, n_layers, dense, sparse, label, epochs, epoch, track)
+        slots = (data.mapInPandas(job, "slot int, sums array<double>")
+                 .groupBy("slot").applyInPandas(_add_up, "slot int, sums array<double>").collect())
         bc.unpersist()
-        if not out:
+        if not slots:
             raise RuntimeError("a training round returned no weights")
-        total = sum(r.n for r in out) or 1
-        merged = None
-        for r in out:
-            arrays = _unpack(r.params)
-            w = r.n / total
-            merged = [a * w for a in arrays] if merged is None else \
-                [m + a * w for m, a in zip(merged, arrays)]
-            history.extend(json.loads(r.metrics))
-        params = Params.from_flat(merged, n_layers,
-                                  cfg.optimizer == "rmsprop" and not last_round)
-        epoch += e
-    if track and n_shards > 1:
-        bc = spark.sparkContext.broadcast(_pack(params.flat()))
-        job = _shard_job(cfg, bc, n_layers, dense, sparse, label, 0, epoch, True, False)
-        history.extend(m for r in data.mapInPandas(job, schema).collect()
-                       for m in json.loads(r.metrics))
-        bc.unpersist()
-    return FittedNetwork(cfg, params, n_in, _combine(history))
-
-
-def _combine(history: list[dict]) -> list[dict]:
-    by_epoch: dict[int, list[float]] = {}
-    for m in history:
-        acc = by_epoch.setdefault(m["epoch"], [0.0, 0, 0.0, 0, 0.0])
-        acc[0] += m["sse_train"]
-        acc[1] += m["n_train"]
-        acc[2] += m["sse_val"]
-        acc[3] += m["n_val"]
-        acc[4] = m["penalty"]
-    out = []
-    for e in sorted(by_epoch):
-        st, nt, sv, nv, pen = by_epoch[e]
-        out.append({"epoch": e, "train_mse": st / nt if nt else float("nan"),
-                    "val_rmse": math.sqrt(sv / nv) if nv else float("nan"),
-                    "penalty": pen})
-    return out
+        sums = np.concatenate([r.sums for r in sorted(slots, key=lambda r: r.slot)])
+        start = 1 + _ERRORS * (epochs + 1)
+        if track:
+            inner = sums[1:start].reshape(-1, _ERRORS)[:max(epochs, 1)]
+            history.update({epoch + i: e for i, e in enumerate(inner)})
+        if sums[0]:
+            ends = np.cumsum([a.size for a in arrays])[:-1]
+            arrays = [m.reshape(a.shape) for m, a in zip(np.split(sums[start:] / sums[0], ends), arrays)]
+        epoch += epochs
+    return FittedNetwork(cfg, Params.from_flat(arrays[:2 * n_layers], n_layers, False), n_in,
+                         [_errors(e, sums) for e, sums in sorted(history.items()) if e])
+
+
+def _errors(epoch: int, sums: np.ndarray) -> dict:
+    sse_train, n_train, sse_val, n_val, weighted = sums.tolist()
+    return {"epoch": epoch, "train_mse": sse_train / n_train if n_train else math.nan,
+            "val_rmse": math.sqrt(sse_val / n_val) if n_val else math.nan,
+            "penalty": weighted / n_train if n_train else math.nan}
 
 
 def score_network(df: DataFrame, model: FittedNetwork, id_col: str,

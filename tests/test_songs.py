@@ -37,6 +37,6 @@ def test_shards_agree_with_single_shard_shape(spark, sf001):
     cfg = songs.BASE.__class__(**{**songs.BASE.__dict__, "epochs": 20, "output_bias": mean})
     model = ln.fit_network(train, cfg, 90, "song_id", "label",
                            valid=data.where(F.col("part") == "validation"),
-                           rows_per_shard=100, track=True)
+                           local_epochs=5, track=True)
     assert len(model.history) == 20
     assert model.history[-1]["val_rmse"] < 20
