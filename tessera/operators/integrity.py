@@ -376,16 +376,41 @@ def fd_replay(rows: DataFrame, rules: Sequence[tuple[str, str]], order: str,
     (null-safe); a rejected row is stored nowhere. Rows given in
     ``accepted`` are already stored and come before all others.
 
-    Works in rounds over the whole table: a row is rejected once an earlier
-    accepted row contradicts it, and accepted once no earlier row that is
-    still possibly accepted contradicts it. The earliest undecided row is
-    always decided, so the rounds end; each round is a few aggregates on
-    (a, b) pairs and is checkpointed. Returns the rows with ``accepted``
-    and ``broken_rule`` (the first rule that rejected the row).
+    Rows with equal values in the rules' columns share one fate: a repeat of
+    an accepted row contradicts nothing, and what rejected a row also rejects
+    its repeats. So only the distinct combinations are decided, each at the
+    place of its first row, and joined back. Returns the rows with
+    ``accepted`` and ``broken_rule`` (the first rule that rejected the
+    combination). Of ``accepted`` only the rules' columns are read.
     """
-    cols = rows.columns
-    state = rows.withColumn("_order", F.col(order).cast("long")) \
-                .withColumn("_status", F.lit(UNDECIDED)) \
+    if not rules:
+        return rows.select("*", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("broken_rule"))
+    values = rule_columns(rules)
+    firsts = rows.groupBy(*values).agg(F.min(F.col(order).cast("long")).alias("_order"))
+    fate = _decided(firsts, rules, None if accepted is None else accepted.select(*values).distinct())
+    fate = fate.select(*[F.col(c).alias(f"_v{i}") for i, c in enumerate(values)], "accepted", "broken_rule")
+    same = F.lit(True)
+    for i, c in enumerate(values):
+        same = same & rows[c].eqNullSafe(fate[f"_v{i}"])
+    return rows.join(fate, same).select(*[rows[c] for c in rows.columns], "accepted", "broken_rule")
+
+
+def rule_columns(rules: Sequence[tuple[str, str]]) -> list[str]:
+    """The columns that rules ``a -> b`` speak of, each once."""
+    return list(dict.fromkeys(c for rule in rules for c in rule))
+
+
+def _decided(rows: DataFrame, rules: Sequence[tuple[str, str]], accepted: DataFrame | None) -> DataFrame:
+    """Decides distinct combinations (the rules' columns and ``_order``).
+
+    Works in rounds: a row is rejected once an earlier accepted row
+    contradicts it, and accepted once no earlier row that is still possibly
+    accepted contradicts it. The earliest undecided row is always decided, so
+    the rounds end; each is a few aggregates on (a, b) pairs and is
+    checkpointed.
+    """
+    cols = rule_columns(rules)
+    state = rows.withColumn("_status", F.lit(UNDECIDED)) \
                 .withColumn("_rule", F.lit(None).cast("string")) \
                 .withColumn("_given", F.lit(False))
     if accepted is not None:

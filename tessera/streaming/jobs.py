@@ -173,26 +173,31 @@ def stream_fd_guard(spark: SparkSession, data_dir: str, out: str | None = None,
     Each micro-batch is decided as one-at-a-time insertion in ``order``
     after all earlier accepted rows; accepted and rejected rows go to
     ``accepted/batch=<id>`` and ``rejected/batch=<id>``, which a retried
-    batch overwrites. Earlier batches are read back from those folders, so
-    nothing is held on the driver.
+    batch overwrites. ``known/batch=<id>`` holds the accepted combinations of
+    the rules' columns that were new in a batch; only these are read again, so
+    repeated rows don't slow later batches down.
     """
     out = _out(spark, out, "stream_fd_guard")
     rules = [(a, b) for t, a, b in ig.rules_for(read_table(spark, data_dir, "func_dep"))
              if t == table]
     rows = read_stream(spark, source or f"{data_dir}/{table}.parquet", table, files_per_batch)
     cols = rows.columns
+    values = ig.rule_columns(rules)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         prior = None
         jvm = spark.sparkContext._jvm
-        base = jvm.org.apache.hadoop.fs.Path(f"{out}/accepted")
+        base = jvm.org.apache.hadoop.fs.Path(f"{out}/known")
         fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if fs.exists(base):
-            earlier = spark.read.parquet(f"{out}/accepted").where(F.col("batch") < batch_id)
-            prior = earlier.select(*cols)
+            prior = spark.read.parquet(f"{out}/known").where(F.col("batch") < batch_id).select(*values)
         decided = ig.fd_replay(batch, rules, order, accepted=prior)
         decided.where("accepted").select(*cols).write.mode("overwrite").parquet(
             f"{out}/accepted/batch={batch_id}")
+        if rules:
+            new = spark.read.parquet(f"{out}/accepted/batch={batch_id}").select(*values)
+            new = new.distinct() if prior is None else new.subtract(prior)
+            new.write.mode("overwrite").parquet(f"{out}/known/batch={batch_id}")
         decided.where(~F.col("accepted")).select(*cols, "broken_rule").write.mode(
             "overwrite").parquet(f"{out}/rejected/batch={batch_id}")
 

@@ -36,6 +36,16 @@ def test_replay_two_rules(spark):
     assert got == {1: True, 2: False, 3: True, 4: True, 5: False}
 
 
+def test_replay_of_repeated_rows(spark):
+    # made-up rows: repeats, also with missing values, before and after the rows that contradict them
+    rows = [(i, *v) for i, v in enumerate([
+        ("x", 1, "p", 1), ("x", 2, "q", 1), ("x", 1, "p", 1), ("y", None, "p", 1), ("y", 3, "p", 1),
+        ("y", None, "p", 1), (None, 4, "p", 2), (None, 5, None, 6), (None, 5, None, 6), ("x", 2, "q", 1)])]
+    df = spark.createDataFrame(rows, "load_id long, a string, b int, c string, d int")
+    got = sorted((r.load_id, r.accepted) for r in ig.fd_replay(df, [("a", "b"), ("c", "d")], "load_id").collect())
+    assert got == list(enumerate([True, False, True, True, False, True, False, True, True, False]))
+
+
 def test_replay_matches_brute_force_on_sections(spark, sf001):
     sec = spark.read.parquet(os.path.join(sf001, "section.parquet"))
     rules = university._section_rules(spark, sf001)
