@@ -15,6 +15,7 @@ from tessera.session import ship_package
 WINDOW = 400
 ANCHOR = 100
 PART = 16
+SPREAD = 8
 RUN = "ref long, base int, first int, last int, lead int, key long, cover long"
 
 
@@ -122,6 +123,18 @@ def _excerpts(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return texts.select("ref", "base", "bytes").join(own, ["ref", "base"]).select("ref", F.inline(cut))
 
 
+def _matching(runs: DataFrame, kinds: DataFrame, on: list[str]) -> DataFrame:
+    """The rows of ``runs`` whose ``on`` columns are in ``kinds`` (distinct).
+
+    Rows of one kind go to ``SPREAD`` tasks in turn, so a passage that fills a
+    large part of the corpus isn't one task's work.
+    """
+    turn = F.pmod(F.monotonically_increasing_id(), F.lit(SPREAD)).cast("int")
+    turns = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    return (runs.withColumn("_turn", turn)
+            .join(kinds.select(*on, turns.alias("_turn")), [*on, "_turn"]).drop("_turn"))
+
+
 def _sift(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Splits runs into repeated ones and those still open; the rest has no repeats.
 
@@ -131,10 +144,10 @@ def _sift(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     with the same common bytes, as their windows may equal its own.
     """
     keys = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    runs = saved(runs.join(keys, "key"), "runs")
+    runs = saved(_matching(runs, keys, ["key"]), "runs")
     kinds = saved(runs.groupBy("key", "cover").agg(
         F.count("*").alias("n"), F.min(F.struct("ref", "base", "first", "last", "lead")).alias("one")), "kinds")
-    repeated = runs.join(kinds.filter("n > 1").select("key", "cover"), ["key", "cover"]).select("ref", "first", "last")
+    repeated = _matching(runs, kinds.filter("n > 1"), ["key", "cover"]).select("ref", "first", "last")
     several = kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("key")
     return repeated, kinds.join(several, "key").select("one.*")
 
