@@ -15,7 +15,7 @@ from tessera.session import ship_package
 WINDOW = 400
 ANCHOR = 100
 PART = 16
-SPREAD = 8
+SPREAD = 4
 RUN = "ref long, base int, first int, last int, lead int, key long, cover long"
 
 
