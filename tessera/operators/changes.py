@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import first_by
 
+# Consecutive order numbers of one key that are merged in one task.
+ORDER_BLOCK = 1_000_000
+
 
 def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """``INSERT ... ON CONFLICT DO NOTHING``: rows are inserted in ``order``;
@@ -47,6 +50,46 @@ def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str,
     return first_by(target.unionByName(rows), key, order, last=True)
 
 
+def _merge_newer(rows: DataFrame, by: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
+    """Merges the rows of each group, given in ``order``, into one.
+
+    ``_seen`` is the latest version so far. Each column of ``values`` holds the
+    value last set and its version, which counts if later than all before.
+    """
+    before = F.max("_seen").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_before", before)
+    return (rows.withColumns({v: F.when(F.col("_before").isNull() | (F.col(v)["version"] > F.col("_before")), F.col(v))
+                              for v in values})
+            .groupBy(*by).agg(F.min(order).alias(order), F.max("_seen").alias("_seen"),
+                              *[F.max(v).alias(v) for v in values]))
+
+
+def upsert_newer(target: DataFrame, rows: DataFrame, key: Sequence[str], order: str, version: str,
+                 values: Sequence[str]) -> DataFrame:
+    """Upsert under a condition: a stored row changes only if the arriving ``version`` is later.
+
+    Each row is one statement, applied in ``order`` after the rows of
+    ``target``. It then sets ``version``, and those of ``values`` that it has;
+    a NULL keeps the stored value. ``order`` stays that of the key's first row.
+    Rows with a NULL key part are each inserted. Returns the named columns.
+
+    A key's rows are merged in blocks of ``ORDER_BLOCK`` order numbers and then
+    across blocks, so a key with very many rows is spread over tasks.
+    """
+    columns = [order, *key, version, *values]
+    rows = target.select(*columns).unionByName(rows.select(*columns))
+    complete = F.lit(True)
+    for k in key:
+        complete = complete & F.col(k).isNotNull()
+    staged = rows.where(complete).select(
+        *key, order, F.floor(F.col(order) / ORDER_BLOCK).alias("_block"), F.col(version).alias("_seen"),
+        *[F.when(F.col(v).isNotNull(), F.struct(F.col(version).alias("version"), F.col(v).alias("value"))).alias(v)
+          for v in values])
+    merged = _merge_newer(_merge_newer(staged, [*key, "_block"], order, values), key, order, values)
+    merged = merged.select(order, *key, F.col("_seen").alias(version), *[F.col(v)["value"].alias(v) for v in values])
+    return merged.unionByName(rows.where(~complete))
+
+
 def update_rows(target: DataFrame, set_exprs: dict[str, Column],
                 where: Column | None = None, flag: str | None = None) -> DataFrame:
     """Sets columns on rows where ``where`` is TRUE, keeps the rest, in one
@@ -58,19 +101,12 @@ def update_rows(target: DataFrame, set_exprs: dict[str, Column],
             cols.append(F.when(hit, set_exprs[c]).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
-    out = target.select(*cols, *([hit.alias("_hit")] if flag else []))
     if flag:
-        same = F.lit(True)
-        for c in set_exprs:
-            same = same & F.col(c).eqNullSafe(target[c])
-        out = target.select(*[F.col(c).alias(f"_old_{c}") for c in set_exprs], *target.columns)
-        new_vals = {c: F.when(hit, e).otherwise(F.col(c)) for c, e in set_exprs.items()}
         changed = F.lit(False)
-        for c, e in new_vals.items():
-            changed = changed | ~e.eqNullSafe(F.col(c))
-        out = out.select(*[new_vals.get(c, F.col(c)).alias(c) for c in target.columns],
-                         changed.alias(flag))
-    return out
+        for c, e in set_exprs.items():
+            changed = changed | (hit & ~e.eqNullSafe(F.col(c)))
+        cols.append(changed.alias(flag))
+    return target.select(*cols)
 
 
 def update_from(target: DataFrame, source: DataFrame, on: Sequence[str],

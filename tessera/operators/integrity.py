@@ -252,6 +252,39 @@ def delete_cascade(child: DataFrame, cols: Sequence[str], deleted_parents: DataF
     return remaining, removed
 
 
+def follow_deletes(tables: dict[str, DataFrame], specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+    """Deletes all rows that break a CHECK rule and carries out the declared delete actions.
+
+    ``specs`` names parents before their children. A reference breaks when
+    removed rows held its value and no remaining row does; its ``on_delete``
+    then removes the row ('cascade'), empties the referring columns ('set
+    null') or refuses the whole delete ('no action'). References that are
+    incomplete or had no parent from the start change nothing. Returns every
+    row of every table with ``_removed`` and ``_set_null``.
+    """
+    done: dict[str, DataFrame] = {}
+    for spec in specs:
+        broken = F.lit(False)
+        for rule in spec.checks:
+            broken = broken | check_condition(spec, rule)
+        rows = tables[spec.name].withColumn("_removed", broken).withColumn("_set_null", F.lit(False))
+        for ref in spec.refs:
+            gone = (done[ref.parent].groupBy(*[F.col(p).alias(c) for p, c in zip(ref.parent_cols, ref.cols)])
+                    .agg(F.bool_and("_removed").alias("_gone")).where("_gone"))
+            rows = rows.join(gone, list(ref.cols), "left")
+            hit = F.coalesce("_gone", F.lit(False))
+            if ref.on_delete == "cascade":
+                rows = rows.withColumn("_removed", F.col("_removed") | hit)
+            elif ref.on_delete == "set null":
+                rows = rows.withColumns({c: F.when(~hit, F.col(c)) for c in ref.cols}
+                                        | {"_set_null": F.col("_set_null") | hit})
+            elif not rows.where(hit & ~F.col("_removed")).isEmpty():
+                raise DanglingReference(f"delete refused: rows still refer to deleted rows through {ref.name}")
+            rows = rows.drop("_gone")
+        done[spec.name] = cut_lineage(rows.select(*tables[spec.name].columns, "_removed", "_set_null"))
+    return done
+
+
 # ------------------------------------------------------ functional deps
 
 def fd_value_counts(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -318,6 +351,37 @@ def fd_audit(tables: dict[str, DataFrame], rules: DataFrame) -> DataFrame:
     return out
 
 
+def fd_strength(tables: dict[str, DataFrame]) -> DataFrame:
+    """How nearly each column determines each other one, for every ordered pair in every table.
+
+    Returns table_name, a, b, determinants (distinct non-NULL values of ``a``)
+    and removals (the fewest rows that must go so that ``a`` determines ``b``,
+    where NULL equals NULL). All pairs are counted in one pass: rows shrink to
+    distinct value pairs before the first shuffle, and a frequent value to one
+    row per task before the second.
+    """
+    counts, names = [], []
+    for table, rows in tables.items():
+        pairs = [(a, b) for i, a in enumerate(rows.columns) for b in rows.columns[i + 1:]]
+        names += [(table, *p) for a, b in pairs for p in ((a, b), (b, a))]
+        values = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("string").alias("x"),
+                                    F.col(b).cast("string").alias("y")) for a, b in pairs])
+        counts.append(rows.select(F.lit(table).alias("table_name"), F.inline(values)))
+    both = counts[0]
+    for more in counts[1:]:
+        both = both.unionByName(more)
+    both = both.groupBy("table_name", "a", "b", "x", "y").count()
+    both = both.select("table_name", F.inline(F.array(F.struct("a", "b", F.col("x").alias("value"), "count"),
+                                                      F.struct(F.col("b").alias("a"), F.col("a").alias("b"),
+                                                               F.col("y").alias("value"), "count"))))
+    by_value = both.where("value is not null").groupBy("table_name", "a", "b", "value").agg(
+        (F.sum("count") - F.max("count")).alias("extra"))
+    found = by_value.groupBy("table_name", "a", "b").agg(F.count("*").alias("determinants"),
+                                                         F.sum("extra").alias("removals"))
+    every = both.sparkSession.createDataFrame(names, "table_name string, a string, b string")
+    return every.join(found, ["table_name", "a", "b"], "left").na.fill(0, ["determinants", "removals"])
+
+
 def fd_conflicts(existing: DataFrame, incoming: DataFrame, a: str, b: str) -> DataFrame:
     """Incoming rows whose non-NULL ``a`` is stored with a different ``b``."""
     stored = existing.select(F.col(a).alias("_a"), F.col(b).alias("_b")).distinct()

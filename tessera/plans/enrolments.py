@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions import trim_ws
 from tessera.operators import changes as ch
+from tessera.operators.integrity import numeric_text_value
 from tessera.operators.relational import first_by, split_at_share
+from tessera.plans.university import TAKES
+from tessera.session import scratch_path, written
 from tessera.sources import read_table
 
 KEY = ["ID", "course_id", "sec_id", "semester", "year"]
@@ -52,6 +55,72 @@ def takes_upsert(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return result
 
 
+def takes_conditional_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The enrolment log merged so that a grade changes only for one recorded later.
+
+    The merged table is written to ``out``, by default a new scratch folder.
+    """
+    takes = _takes(spark, data_dir)
+    merged = ch.upsert_newer(takes.limit(0), takes, KEY, "load_id", "recorded_at", ["grade"])
+    return written(merged.select(*TAKES_COLS), out or scratch_path(spark, "takes_conditional_upsert"))
+
+
+def _marked(rows: DataFrame, other: DataFrame, key: list[str], flag: str) -> DataFrame:
+    """Adds ``flag``: TRUE where ``other`` has the same complete ``key``, else NULL."""
+    return rows.join(other.select(*key).distinct().withColumn(flag, F.lit(True)), key, "left")
+
+
+def takes_checked_insert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The last fifth of the enrolment log inserted row by row under the declared constraints.
+
+    A refused row carries the first constraint that it breaks: length, complete
+    key, free key, existing section, existing student. Rows with one key share
+    all of these but the length of the grade, so the first row of fitting
+    length is the one inserted, and no row has to wait for another's outcome.
+    The new table and the refused rows are written under ``out``, by default a
+    new scratch folder.
+    """
+    out = out or scratch_path(spark, "takes_checked_insert")
+    stored, arriving = split_at_share(_takes(spark, data_dir), "load_id", "0.8")
+    too_long, incomplete = F.lit(False), F.lit(False)
+    for c, n in TAKES.lengths.items():
+        too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
+    for k in KEY:
+        incomplete = incomplete | F.col(k).isNull()
+    firsts = arriving.where(~too_long & ~incomplete).groupBy(*KEY).agg(F.min("load_id").alias("_first"))
+    rows = _marked(arriving, stored, KEY, "_stored").join(firsts, KEY, "left")
+    rows = _marked(rows, read_table(spark, data_dir, "section"), KEY[1:], "_section")
+    rows = _marked(rows, read_table(spark, data_dir, "student"), ["ID"], "_student")
+    reason = (F.when(too_long, "too_long").when(incomplete, "null_key").when(F.col("_stored"), "duplicate_key")
+              .when(F.col("_section").isNull(), "no_section").when(F.col("_student").isNull(), "no_student")
+              .when(F.col("load_id") > F.col("_first"), "duplicate_key"))
+    checked = written(rows.select(*TAKES_COLS, reason.alias("reason")), f"{out}/checked")
+    stored.select(*TAKES_COLS).unionByName(checked.where("reason is null").drop("reason")).write.parquet(f"{out}/takes")
+    checked.where("reason is not null").write.parquet(f"{out}/refused")
+    return checked.select("load_id", F.col("reason").isNull().alias("inserted"), "reason")
+
+
+def student_credit_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Total credits of every student from the courses passed, and whether the stored total was wrong.
+
+    Each course counts once, by its largest credits. The student table with the
+    new totals is written under ``out``, by default a new scratch folder.
+    """
+    out = out or scratch_path(spark, "student_credit_update")
+    current = first_by(_takes(spark, data_dir), KEY, "load_id", last=True)
+    passed = current.where(canonical_grade() != "F").select("ID", "course_id").distinct()
+    credits = read_table(spark, data_dir, "course").groupBy("course_id").agg(F.max("credits").alias("credits"))
+    earned = passed.join(credits, "course_id").groupBy("ID").agg(F.sum("credits").cast("long").alias("_earned"))
+    student = read_table(spark, data_dir, "student")
+    total = F.coalesce("_earned", F.lit(0))
+    right = F.coalesce(numeric_text_value("tot_cred", 38, 0) == total, F.lit(False))
+    rows = written(student.join(earned, "ID", "left").select(*student.columns, total.alias("_total"),
+                                                             right.alias("_right")), f"{out}/compared")
+    (rows.withColumn("tot_cred", F.col("_total").cast("string")).select(*student.columns)
+     .write.parquet(f"{out}/student"))
+    return rows.groupBy("ID").agg(F.max("_total").alias("tot_cred"), (~F.bool_and("_right")).alias("changed"))
+
+
 def grade_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Grades updated to canonical form (trimmed, upper case); reports which
     rows changed."""
@@ -180,6 +249,45 @@ SELECT load_id, ID, course_id, sec_id, semester, year, grade, recorded_at FROM t
 QUALIFY NOT ({_COMPLETE}) OR row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY load_id DESC) = 1
 """
 
+TAKES_CONDITIONAL_UPSERT_SQL = f"""
+WITH r AS (SELECT *, max(recorded_at) OVER (PARTITION BY {_KEY_SQL} ORDER BY load_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM takes WHERE {_COMPLETE})
+SELECT min(load_id) AS load_id, {_KEY_SQL}, arg_max(grade, load_id) FILTER (WHERE grade IS NOT NULL) AS grade,
+       max(recorded_at) AS recorded_at
+FROM r WHERE before IS NULL OR recorded_at > before GROUP BY {_KEY_SQL}
+UNION ALL SELECT load_id, {_KEY_SQL}, grade, recorded_at FROM takes WHERE NOT ({_COMPLETE})
+"""
+
+_SAME_KEY = "o.ID = t.ID AND o.course_id = t.course_id AND o.sec_id = t.sec_id " \
+            "AND o.semester = t.semester AND o.year = t.year"
+
+TAKES_CHECKED_INSERT_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER (ORDER BY load_id) <= floor(0.8 * count(*) OVER ()) AS stored,
+                  coalesce(length(ID) > 5, false) OR coalesce(length(course_id) > 8, false)
+                  OR coalesce(length(sec_id) > 8, false) OR coalesce(length(semester) > 6, false)
+                  OR coalesce(length(grade) > 2, false) AS too_long FROM takes),
+r AS (SELECT load_id, CASE WHEN too_long THEN 'too_long' WHEN NOT ({_COMPLETE}) THEN 'null_key'
+        WHEN EXISTS (SELECT 1 FROM t o WHERE o.stored AND {_SAME_KEY}) THEN 'duplicate_key'
+        WHEN NOT EXISTS (SELECT 1 FROM section s WHERE s.course_id = t.course_id AND s.sec_id = t.sec_id
+                         AND s.semester = t.semester AND s.year = t.year) THEN 'no_section'
+        WHEN NOT EXISTS (SELECT 1 FROM student s WHERE s.ID = t.ID) THEN 'no_student'
+        WHEN EXISTS (SELECT 1 FROM t o WHERE NOT o.too_long AND o.load_id < t.load_id AND {_SAME_KEY})
+        THEN 'duplicate_key' END AS reason FROM t WHERE NOT stored)
+SELECT load_id, reason IS NULL AS inserted, reason FROM r
+"""
+
+STUDENT_CREDIT_UPDATE_SQL = f"""
+WITH p AS (SELECT DISTINCT ID, course_id FROM ({TAKES_UPSERT_SQL})
+           WHERE upper(regexp_replace(grade, '^\\s+|\\s+$', '', 'g')) <> 'F'),
+c AS (SELECT course_id, max(credits) AS credits FROM course GROUP BY course_id),
+e AS (SELECT ID, sum(credits) AS earned FROM p JOIN c USING (course_id) GROUP BY ID),
+s AS (SELECT student.ID, coalesce(earned, 0)::BIGINT AS total, regexp_replace(tot_cred, '^\\s+|\\s+$', '', 'g') AS held
+      FROM student LEFT JOIN e USING (ID))
+SELECT ID, max(total) AS tot_cred, NOT bool_and(coalesce(
+  regexp_full_match(held, '-?[0-9]+') AND TRY_CAST(held AS HUGEINT) = total, false)) AS changed
+FROM s GROUP BY ID
+"""
+
 GRADE_UPDATE_SQL = """
 SELECT load_id, upper(regexp_replace(grade, '^\\s+|\\s+$', '', 'g')) AS grade,
        upper(regexp_replace(grade, '^\\s+|\\s+$', '', 'g')) IS DISTINCT FROM grade AS changed

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import integrity as ig
 from tessera.operators.relational import split_at_share, union_all
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources import read_table
 from tessera.sources.catalog import manage_tables
 
@@ -262,6 +262,23 @@ def course_delete_cascade(spark: SparkSession, data_dir: str, course_id: str = "
     ])
 
 
+def university_purge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deletes every row that breaks a declared check, and what depends on it.
+
+    Returns deleted, emptied and remaining rows per table. New versions of all
+    five tables are written under ``out``, by default a new scratch folder.
+    """
+    out = out or scratch_path(spark, "university_purge")
+    tables = _tables(spark, data_dir)
+    purged = ig.follow_deletes(tables, SPECS)
+    for name, rows in purged.items():
+        rows.where("not _removed").drop("_removed", "_set_null", "tot_cred_value").write.parquet(f"{out}/{name}")
+    return union_all([rows.agg(F.lit(name).alias("table_name"), F.count_if("_removed").alias("deleted"),
+                               F.count_if(F.expr("_set_null and not _removed")).alias("set_null"),
+                               F.count_if(~F.col("_removed")).alias("remaining"))
+                      for name, rows in purged.items()])
+
+
 # -------------------------------------------------- functional dependencies
 
 def fd_violations(spark: SparkSession, data_dir: str, table: str = "section",
@@ -276,6 +293,17 @@ def fd_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ig.fd_audit(tables, read_table(spark, data_dir, "func_dep"))
 
 
+def fd_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each column of the five tables determines each other one,
+    and whether that dependency is registered; load order and time of record
+    are left out."""
+    tables = {n: read_table(spark, data_dir, n).drop("load_id", "recorded_at") for n in SPEC}
+    rules = (read_table(spark, data_dir, "func_dep").select("table_name", "a", "b").distinct()
+             .withColumn("_registered", F.lit(True)))
+    return (ig.fd_strength(tables).join(rules, ["table_name", "a", "b"], "left")
+            .withColumn("registered", F.coalesce("_registered", F.lit(False))).drop("_registered"))
+
+
 def _stored_and_batch(section: DataFrame, share: str = "0.8") -> tuple[DataFrame, DataFrame]:
     """The first floor(share * n) rows by load order, and the rest."""
     return split_at_share(section, "load_id", share)
@@ -426,6 +454,41 @@ UNION ALL SELECT 'section', (SELECT count(*) FROM gs), count(*) - (SELECT count(
 UNION ALL SELECT 'takes', (SELECT count(*) FROM gt), count(*) - (SELECT count(*) FROM gt) FROM takes
 """
 
+UNIVERSITY_PURGE_SQL = """
+WITH d AS (SELECT dept_name, NOT coalesce(budget > 0, true) AS gone FROM department),
+dg AS (SELECT dept_name FROM d WHERE dept_name IS NOT NULL GROUP BY dept_name HAVING bool_and(gone)),
+c AS (SELECT *, NOT coalesce(credits > 0, true) AS gone FROM course),
+s AS (SELECT *, NOT coalesce(CASE WHEN regexp_full_match(regexp_replace(tot_cred, '^\\s+|\\s+$', '', 'g'), '-?[0-9]+')
+      THEN TRY_CAST(regexp_replace(tot_cred, '^\\s+|\\s+$', '', 'g') AS DECIMAL(38,0)) END >= 0, true) AS gone
+      FROM student),
+cg AS (SELECT course_id FROM c WHERE course_id IS NOT NULL GROUP BY course_id HAVING bool_and(gone)),
+sg AS (SELECT ID FROM s WHERE ID IS NOT NULL GROUP BY ID HAVING bool_and(gone)),
+e AS (SELECT *, NOT coalesce(semester IN ('Fall', 'Winter', 'Spring', 'Summer'), true)
+             OR NOT coalesce(year > 1701 AND year < 2100, true)
+             OR EXISTS (SELECT 1 FROM cg WHERE cg.course_id = section.course_id) AS gone FROM section),
+eg AS (SELECT course_id, sec_id, semester, year FROM e GROUP BY ALL HAVING bool_and(gone)),
+t AS (SELECT EXISTS (SELECT 1 FROM eg WHERE eg.course_id = takes.course_id AND eg.sec_id = takes.sec_id
+                     AND eg.semester = takes.semester AND eg.year = takes.year)
+             OR EXISTS (SELECT 1 FROM sg WHERE sg.ID = takes.ID) AS gone FROM takes),
+r AS (SELECT 'department' AS table_name, gone, false AS emptied FROM d
+      UNION ALL SELECT 'course', gone, EXISTS (SELECT 1 FROM dg WHERE dg.dept_name = c.dept_name) FROM c
+      UNION ALL SELECT 'student', gone, EXISTS (SELECT 1 FROM dg WHERE dg.dept_name = s.dept_name) FROM s
+      UNION ALL SELECT 'section', gone, false FROM e UNION ALL SELECT 'takes', gone, false FROM t)
+SELECT table_name, count(*) FILTER (WHERE gone) AS deleted, count(*) FILTER (WHERE emptied AND NOT gone) AS set_null,
+       count(*) FILTER (WHERE NOT gone) AS remaining
+FROM r GROUP BY table_name
+"""
+
+_COLUMNS = {t: [c for c, _ in cols if c not in ("load_id", "recorded_at")] for t, cols in DECLARED_TYPES.items()}
+
+FD_DISCOVERY_SQL = "\nUNION ALL ".join(f"""
+SELECT '{t}' AS table_name, '{a}' AS a, '{b}' AS b, count(*)::BIGINT AS determinants,
+       coalesce(sum(n - most), 0)::BIGINT AS removals,
+       EXISTS (SELECT 1 FROM func_dep WHERE table_name = '{t}' AND a = '{a}' AND b = '{b}') AS registered
+FROM (SELECT x, sum(n) AS n, max(n) AS most FROM (
+  SELECT {a} AS x, {b} AS y, count(*) AS n FROM {t} WHERE {a} IS NOT NULL GROUP BY ALL) GROUP BY x)"""
+    for t, cols in _COLUMNS.items() for a in cols for b in cols if a != b)
+
 FD_VIOLATIONS_SQL = """
 SELECT room_number determinant, count(DISTINCT coalesce(building, chr(0)))::BIGINT distinct_b,
        count(*)::BIGINT rows

@@ -6,6 +6,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import changes as ch
 from tessera.operators import integrity as ig
 from tessera.operators import learning as ln
 
@@ -73,3 +74,15 @@ def test_strict_upsert_refuses_repeats(spark):
     with pytest.raises(ValueError):
         ch.upsert(rows.limit(0), rows, ["k"], "o", strict=True)
     assert ch.upsert(rows.limit(0), rows, ["k"], "o").collect()[0].v == "b"
+
+
+def test_upsert_newer_applies_only_later_versions(spark, monkeypatch):
+    """Made-up grades; small blocks make the merge across blocks do the work."""
+    monkeypatch.setattr(ch, "ORDER_BLOCK", 2)
+    rows = spark.createDataFrame(
+        [(1, "a", 5, "A"), (2, "a", 9, None), (3, "a", 7, "B"), (4, "b", 3, None), (5, "b", 3, "C"),
+         (6, "b", 4, "D"), (7, "b", 2, "E"), (8, None, 1, "F"), (9, None, 0, "G")],
+        "n long, k string, day int, grade string")
+    got = ch.upsert_newer(rows.limit(0), rows, ["k"], "n", "day", ["grade"])
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "a", 9, "A"), (4, "b", 4, "D"), (8, None, 1, "F"), (9, None, 0, "G")]

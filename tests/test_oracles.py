@@ -32,6 +32,13 @@ PAIRS = {
     "fd_checked_insert": (university.fd_checked_insert, university.FD_CHECKED_INSERT_SQL),
     "takes_insert_ignore": (enrolments.takes_insert_ignore, enrolments.TAKES_INSERT_IGNORE_SQL),
     "takes_upsert": (enrolments.takes_upsert, enrolments.TAKES_UPSERT_SQL),
+    "takes_conditional_upsert": (enrolments.takes_conditional_upsert,
+                                 enrolments.TAKES_CONDITIONAL_UPSERT_SQL),
+    "takes_checked_insert": (enrolments.takes_checked_insert, enrolments.TAKES_CHECKED_INSERT_SQL),
+    "student_credit_update": (enrolments.student_credit_update,
+                              enrolments.STUDENT_CREDIT_UPDATE_SQL),
+    "university_purge": (university.university_purge, university.UNIVERSITY_PURGE_SQL),
+    "fd_discovery": (university.fd_discovery, university.FD_DISCOVERY_SQL),
     "grade_update": (enrolments.grade_update, enrolments.GRADE_UPDATE_SQL),
     "takes_delete_orphans": (enrolments.takes_delete_orphans,
                              enrolments.TAKES_DELETE_ORPHANS_SQL),
