@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
 from tessera.operators.relational import encode_groups, slice_per_group, value_at_position
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path, written
 from tessera.sources import read_table
 
 FEATURES = ["age", "balance", "duration"]
@@ -180,16 +180,19 @@ def fair_kmeans(points: DataFrame, k: int = K) -> tuple[DataFrame, list]:
 
 def fair_kmeans_contacts(spark: SparkSession, data_dir: str, k: int = K,
                          out: str | None = None) -> DataFrame:
-    """Fair k-means: equal married and single counts in every cluster."""
+    """Fair k-means: equal married and single counts in every cluster.
+
+    Assignments, centres and a report of cost and balance are written under
+    ``out``, by default a new scratch folder.
+    """
+    out = out or scratch_path(spark, "fair_kmeans_contacts")
     result, centres = fair_kmeans(_fair_points(spark, data_dir), k)
-    if out:
-        result = cut_lineage(result)
-        result.write.parquet(f"{out}/assignments")
-        spark.createDataFrame([(i, *c) for i, c in enumerate(centres)],
-                              "cluster int, age double, balance double, duration double") \
-             .write.parquet(f"{out}/centres")
-        report = cl.fair_report(result.withColumn("features", F.lit(None)), k)
-        spark.createDataFrame([report]).write.json(f"{out}/report")
+    result = written(result, f"{out}/assignments")
+    spark.createDataFrame([(i, *c) for i, c in enumerate(centres)],
+                          "cluster int, age double, balance double, duration double") \
+         .write.parquet(f"{out}/centres")
+    report = cl.fair_report(result.withColumn("features", F.lit(None)), k)
+    spark.createDataFrame([report]).write.json(f"{out}/report")
     return result
 
 
@@ -278,9 +281,7 @@ def coreset_quality_sweep(spark: SparkSession, data_dir: str, skip: int = 2000,
                      core_cost / full_cost if full_cost else None))
     result = spark.createDataFrame(rows, "n_per_colour int, k int, points long, full_cost double, "
                                          "coreset_cost double, ratio double")
-    if out:
-        result.coalesce(1).write.parquet(out)
-    return result
+    return written(result.coalesce(1), out or scratch_path(spark, "coreset_quality_sweep"))
 
 
 _POINTS = """

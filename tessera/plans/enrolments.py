@@ -1,7 +1,7 @@
 """Jobs that change the enrolment (``takes``) and ``section`` tables.
 
-Each job returns a report DataFrame; given ``out`` it also writes the new
-version of the table to that new location, leaving the input untouched.
+Each job returns a report DataFrame and writes the new version of the table to
+``out``, by default a new scratch folder, leaving the input untouched.
 """
 
 from __future__ import annotations
@@ -41,18 +41,14 @@ def takes_insert_ignore(spark: SparkSession, data_dir: str, out: str | None = No
     takes = _takes(spark, data_dir)
     empty = takes.limit(0)
     result = ch.insert_ignore(empty, takes, KEY, "load_id").select(*TAKES_COLS)
-    if out:
-        result.write.parquet(out)
-    return result
+    return written(result, out or scratch_path(spark, "takes_insert_ignore"))
 
 
 def takes_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One current row per enrolment key: the values of its last load."""
     takes = _takes(spark, data_dir)
     result = ch.upsert(takes.limit(0), takes, KEY, "load_id").select(*TAKES_COLS)
-    if out:
-        result.write.parquet(out)
-    return result
+    return written(result, out or scratch_path(spark, "takes_upsert"))
 
 
 def takes_conditional_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -126,8 +122,8 @@ def grade_update(spark: SparkSession, data_dir: str, out: str | None = None) ->
     rows changed."""
     takes = _takes(spark, data_dir)
     updated = ch.update_rows(takes, {"grade": canonical_grade()}, flag="changed")
-    if out:
-        updated.drop("changed").write.parquet(out)
+    out = out or scratch_path(spark, "grade_update")
+    updated.drop("changed").write.parquet(out)
     return updated.select("load_id", "grade", "changed")
 
 
@@ -136,8 +132,8 @@ def takes_delete_orphans(spark: SparkSession, data_dir: str, out: str | None = N
     takes = _takes(spark, data_dir)
     students = read_table(spark, data_dir, "student").select("ID").distinct()
     remaining, deleted = ch.delete_using(takes, students, ["ID"], keep_matching=True)
-    if out:
-        remaining.write.parquet(out)
+    out = out or scratch_path(spark, "takes_delete_orphans")
+    remaining.write.parquet(out)
     return deleted.select("load_id", "ID")
 
 
@@ -203,8 +199,8 @@ def write_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     policy = (F.col("grade").isin(*GRADE_POINTS, "I")
               & F.col("year").between(2000, 2024))
     ruled = ch.apply_write_rules(_takes(spark, data_dir), steps, policy)
-    if out:
-        ruled.where(F.col("outcome") == "written").drop("outcome").write.parquet(out)
+    out = out or scratch_path(spark, "write_rules")
+    ruled.where(F.col("outcome") == "written").drop("outcome").write.parquet(out)
     return ruled.select("load_id", "grade", "outcome")
 
 
@@ -212,8 +208,8 @@ def year_partition_routing(spark: SparkSession, data_dir: str, out: str | None =
     """Enrolments routed to year-range partitions; rows per partition,
     empty partitions and the unrouted (NULL) partition included."""
     routed = ch.route_partitions(_takes(spark, data_dir), "year", YEAR_PARTITIONS)
-    if out:
-        ch.write_partitioned(routed, f"{out}/takes", rejects=f"{out}/unrouted")
+    out = out or scratch_path(spark, "year_partition_routing")
+    ch.write_partitioned(routed, f"{out}/takes", rejects=f"{out}/unrouted")
     counts = routed.groupBy("partition").count()
     names = F.array(*[F.lit(p) for p, _, _ in YEAR_PARTITIONS], F.lit(None).cast("string"))
     labels = spark.range(1).select(F.explode(names).alias("partition"))
@@ -229,9 +225,9 @@ def year_partition_move(spark: SparkSession, data_dir: str, out: str | None = No
     old = old.withColumn("_moved", F.coalesce(F.col("year") == 2009, F.lit(False)))
     moved = ch.update_rows(old, {"year": F.lit(2010).cast("decimal(4,0)")}, where=F.col("_moved"))
     moved = ch.route_partitions(moved, "year", YEAR_PARTITIONS, name="new_partition")
-    if out:
-        ch.write_partitioned(moved.drop("old_partition", "_moved"), f"{out}/section",
-                             name="new_partition", rejects=f"{out}/unrouted")
+    out = out or scratch_path(spark, "year_partition_move")
+    ch.write_partitioned(moved.drop("old_partition", "_moved"), f"{out}/section",
+                         name="new_partition", rejects=f"{out}/unrouted")
     return moved.where("_moved").select("load_id", "old_partition", "new_partition")
 
 

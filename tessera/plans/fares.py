@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import offers as of
+from tessera.session import scratch_path, written
 from tessera.sources import read_table
 
 
@@ -36,17 +37,16 @@ def fare_search_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_comparison(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Cheapest offer per search, with a flag for searches where all
-    vendors ask the same price. With ``out``, the table is written there and
-    kept pages without a parsable price are set aside in ``out/unpriced``."""
+    vendors ask the same price. The table is written under ``out``, by default
+    a new scratch folder, and kept pages without a parsable price are set aside
+    in ``out/unpriced``."""
+    out = out or scratch_path(spark, "fare_comparison")
     parsed = _parsed(spark, data_dir)
-    result = of.cheapest(of.latest_offers(parsed))
-    if out:
-        result.write.parquet(f"{out}/comparison")
-        latest = parsed.withColumn("_rank", F.row_number().over(_latest_first()))
-        (latest.where((F.col("_rank") == 1) & F.col("price").isNull())
-         .select("page_id", "search_id", "vendor", "price_text")
-         .write.parquet(f"{out}/unpriced"))
-    return result
+    latest = parsed.withColumn("_rank", F.row_number().over(_latest_first()))
+    (latest.where((F.col("_rank") == 1) & F.col("price").isNull())
+     .select("page_id", "search_id", "vendor", "price_text")
+     .write.parquet(f"{out}/unpriced"))
+    return written(of.cheapest(of.latest_offers(parsed)), f"{out}/comparison")
 
 
 def _latest_first():

@@ -1,7 +1,8 @@
 """Jobs over historical event records and the entity list.
 
 Each job reads ``history_events`` (and ``entity_terms``) from a data folder
-with the declared schema. Reference SQL for DuckDB sits beside each job; the
+with the declared schema. Reports are written to ``out``, by default a new
+scratch folder. Reference SQL for DuckDB sits beside each job; the
 tests run both and compare.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import leading_year as ev_year
 from tessera.operators import events as ev
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources import read_table, read_term_list, write_bracketed_text
 
 
@@ -19,21 +21,26 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "history_events")
 
 
+def _reported(result: DataFrame, path: str) -> DataFrame:
+    """Writes the rows as bracketed text to the new folder ``path`` and returns them, computed once."""
+    result = cut_lineage(result)
+    write_bracketed_text(result, path)
+    return result
+
+
 def entity_mention_report(spark: SparkSession, data_dir: str, out: str | None = None,
                           terms_path: str | None = None) -> DataFrame:
     """Mentions of every listed entity per category pair.
 
     The term list comes from the ``entity_terms`` table, or from a text file
-    with one untrimmed term per line when ``terms_path`` is given. With
-    ``out``, the rows are also written as bracketed text lines to that new
-    folder (an existing folder is refused).
+    with one untrimmed term per line when ``terms_path`` is given. The rows
+    are also written as bracketed text lines to the new folder ``out`` (an
+    existing folder is refused).
     """
     terms = (read_term_list(spark, terms_path) if terms_path
              else read_table(spark, data_dir, "entity_terms"))
     result = ev.entity_list_counts(_events(spark, data_dir), terms)
-    if out:
-        write_bracketed_text(result, out)
-    return result
+    return _reported(result, out or scratch_path(spark, "entity_mention_report"))
 
 
 def single_entity_counts(spark: SparkSession, data_dir: str,
@@ -45,26 +52,20 @@ def single_entity_counts(spark: SparkSession, data_dir: str,
 def year_event_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Year-granular events per leading year, in year order."""
     result = ev.year_counts(_events(spark, data_dir)).orderBy("date")
-    if out:
-        write_bracketed_text(result, out)
-    return result
+    return _reported(result, out or scratch_path(spark, "year_event_report"))
 
 
 def year_rank_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Years ranked by event count, busiest first; ties share a rank."""
     result = ev.year_ranks(_events(spark, data_dir)).orderBy(
         F.col("count").desc(), F.col("date"))
-    if out:
-        write_bracketed_text(result, out)
-    return result
+    return _reported(result, out or scratch_path(spark, "year_rank_report"))
 
 
 def date_count_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Year-granular events per raw date string."""
     result = ev.date_counts(_events(spark, data_dir))
-    if out:
-        write_bracketed_text(result, out)
-    return result
+    return _reported(result, out or scratch_path(spark, "date_count_report"))
 
 
 def date_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tessera.operators import learning as ln
 from tessera.operators.netmath import NetConfig
 from tessera.operators.relational import value_at_position, with_position
 from tessera.sources import read_table, write_predictions
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.schemas import SONG_FEATURES
 
 # Weights of the three consecutive scaled features pooled into one input.
@@ -90,13 +90,13 @@ def _predict_undated(data: DataFrame, model: ln.FittedNetwork) -> DataFrame:
 
 
 def _year_job(spark, data_dir, cfg, pooled, out):
+    """Predicts the years of undated songs; writes predictions and validation error under ``out``."""
+    out = out or scratch_path(spark, "song_years")
     data = ln_cache(prepared(spark, data_dir, pooled=pooled))
     model = fit_year_network(data, cfg)
-    result = _predict_undated(data, model)
-    if out:
-        report = year_report(data, model)
-        spark.createDataFrame([report]).coalesce(1).write.json(f"{out}/report")
-        write_predictions(result.orderBy("Id").coalesce(1), f"{out}/predictions")
+    result = cut_lineage(_predict_undated(data, model))
+    spark.createDataFrame([year_report(data, model)]).coalesce(1).write.json(f"{out}/report")
+    write_predictions(result.orderBy("Id"), f"{out}/predictions")
     return result
 
 

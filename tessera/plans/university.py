@@ -176,22 +176,22 @@ def validated_tables(spark: SparkSession, data_dir: str,
 def university_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Loads the raw tables into validated tables, parents first.
 
-    Returns accepted and rejected row counts per table. With ``out``, every
-    row of every table is validated first; then the target tables are
+    Returns accepted and rejected row counts per table. Every row of every
+    table is validated first; then the target tables are
     (re)created in Spark's catalog under database ``university`` (dropped
     children first, created parents first), accepted rows are written with
     their declared types, and rejected rows go to table ``quarantine`` with
-    their table and reason. Each load has a new folder under ``out``, so the
-    tables hold the last load only and earlier files stay as they are.
+    their table and reason. Each load has a new folder under ``out`` (by
+    default scratch space), so the tables hold the last load only and earlier
+    files stay as they are.
     """
-    v = validated_tables(spark, data_dir, materialise=out is not None)
+    out = out or scratch_path(spark, "university_load")
+    v = validated_tables(spark, data_dir, materialise=True)
     counts = union_all([
         d.agg(F.lit(n).alias("table_name"),
               F.count_if(F.col("reason").isNull()).alias("accepted"),
               F.count_if(F.col("reason").isNotNull()).alias("rejected"))
         for n, d in v.items()])
-    if out is None:
-        return counts
     folder = f"{out}/load-{uuid.uuid4().hex[:12]}"
     tables = DECLARED_TYPES | {"quarantine": [("table_name", "string"), ("reason", "string"), ("row", "string")]}
     manage_tables(spark, "university", tables, "drop")
@@ -211,17 +211,18 @@ def university_load(spark: SparkSession, data_dir: str, out: str | None = None)
 def department_delete(spark: SparkSession, data_dir: str, dept_name: str = "Data Science",
                       out: str | None = None) -> DataFrame:
     """Deletes one department; courses and students referring to it get a
-    NULL ``dept_name``. Returns deleted and set-NULL counts per table; with
-    ``out``, new versions of the three tables are written there."""
+    NULL ``dept_name``. Returns deleted and set-NULL counts per table; new
+    versions of the three tables are written under ``out``, by default a new
+    scratch folder."""
+    out = out or scratch_path(spark, "department_delete")
     dept = read_table(spark, data_dir, "department")
     gone = dept.where(F.col("dept_name") == dept_name)
     kept = dept.where(~F.coalesce(F.col("dept_name") == dept_name, F.lit(False)))
-    course = ig.delete_set_null(read_table(spark, data_dir, "course"), ["dept_name"], gone)
-    student = ig.delete_set_null(read_table(spark, data_dir, "student"), ["dept_name"], gone)
-    if out:
-        kept.write.parquet(f"{out}/department")
-        course.drop("_set_null").write.parquet(f"{out}/course")
-        student.drop("_set_null").write.parquet(f"{out}/student")
+    course = cut_lineage(ig.delete_set_null(read_table(spark, data_dir, "course"), ["dept_name"], gone))
+    student = cut_lineage(ig.delete_set_null(read_table(spark, data_dir, "student"), ["dept_name"], gone))
+    kept.write.parquet(f"{out}/department")
+    course.drop("_set_null").write.parquet(f"{out}/course")
+    student.drop("_set_null").write.parquet(f"{out}/student")
     return union_all([
         gone.agg(F.lit("department").alias("table_name"), F.count(F.lit(1)).alias("deleted"),
                  F.lit(0).cast("long").alias("set_null")),
@@ -235,7 +236,9 @@ def department_delete(spark: SparkSession, data_dir: str, dept_name: str = "Data
 def course_delete_cascade(spark: SparkSession, data_dir: str, course_id: str = "GEN-100",
                           out: str | None = None) -> DataFrame:
     """Deletes one course with its sections and their enrolments (ON DELETE
-    CASCADE). Returns removed and remaining rows per table."""
+    CASCADE). Returns removed and remaining rows per table; what remains is
+    written under ``out``, by default a new scratch folder."""
+    out = out or scratch_path(spark, "course_delete_cascade")
     course = read_table(spark, data_dir, "course")
     section = read_table(spark, data_dir, "section")
     takes = read_table(spark, data_dir, "takes")
@@ -244,10 +247,9 @@ def course_delete_cascade(spark: SparkSession, data_dir: str, course_id: str = "
     sec_left, sec_gone = ig.delete_cascade(section, ["course_id"], gone_courses, ["course_id"])
     key = ["course_id", "sec_id", "semester", "year"]
     takes_left, takes_gone = ig.delete_cascade(takes, key, sec_gone, key)
-    if out:
-        course.where(~hit).write.parquet(f"{out}/course")
-        sec_left.write.parquet(f"{out}/section")
-        takes_left.write.parquet(f"{out}/takes")
+    course.where(~hit).write.parquet(f"{out}/course")
+    sec_left.write.parquet(f"{out}/section")
+    takes_left.write.parquet(f"{out}/takes")
 
     def count(name, df, removed):
         return df.agg(F.lit(name).alias("table_name"),
@@ -322,34 +324,35 @@ def _section_rules(spark: SparkSession, data_dir: str) -> list[tuple[str, str]]:
 
 
 def fd_checked_insert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Conflicting batch rows per section rule; the batch is appended (to
-    ``out``) only when every count is zero, otherwise nothing is written."""
+    """Conflicting batch rows per section rule; the stored rows and the batch
+    are written under ``out``, by default a new scratch folder, only when every
+    count is zero, otherwise the counts are."""
+    out = out or scratch_path(spark, "fd_checked_insert")
     section = read_table(spark, data_dir, "section")
     stored, batch = _stored_and_batch(section)
     rules = _section_rules(spark, data_dir)
-    counts = union_all([
+    counts = cut_lineage(union_all([
         ig.fd_batch_conflicts(stored, batch, a, b).agg(
             F.lit("section").alias("table_name"), F.lit(a).alias("a"), F.lit(b).alias("b"),
             F.count(F.lit(1)).alias("conflicting_rows"))
-        for a, b in rules])
-    if out:
-        refused = counts.where(F.col("conflicting_rows") > 0).limit(1).count() > 0
-        if refused:
-            counts.write.parquet(f"{out}/refusal")
-        else:
-            stored.unionByName(batch).write.parquet(f"{out}/section")
+        for a, b in rules]))
+    if counts.where(F.col("conflicting_rows") > 0).isEmpty():
+        stored.unionByName(batch).write.parquet(f"{out}/section")
+    else:
+        counts.write.parquet(f"{out}/refusal")
     return counts
 
 
 def fd_insert_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Which section rows survive one-at-a-time insertion in load order under
-    all registered section rules. With ``out``, accepted rows become the new
-    section table and rejected rows are written with the first broken rule."""
+    all registered section rules. Accepted rows become the new section table
+    under ``out``, by default a new scratch folder, and rejected rows are
+    written with the first broken rule."""
+    out = out or scratch_path(spark, "fd_insert_replay")
     section = read_table(spark, data_dir, "section")
-    decided = ig.fd_replay(section, _section_rules(spark, data_dir), "load_id")
-    if out:
-        decided.where("accepted").drop("accepted", "broken_rule").write.parquet(f"{out}/section")
-        decided.where(~F.col("accepted")).drop("accepted").write.parquet(f"{out}/rejected")
+    decided = cut_lineage(ig.fd_replay(section, _section_rules(spark, data_dir), "load_id"))
+    decided.where("accepted").drop("accepted", "broken_rule").write.parquet(f"{out}/section")
+    decided.where(~F.col("accepted")).drop("accepted").write.parquet(f"{out}/rejected")
     return decided.select("load_id", "accepted")
 
 

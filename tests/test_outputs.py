@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import contacts, enrolments, essay_models, fares, history, songs, university
+from tessera.session import shared_dir
 
 
 def _read(spark, path):
@@ -105,3 +107,15 @@ def test_fair_kmeans_writes_report(spark, sf001, tmp_out):
     rep = spark.read.json(f"{out}/report").first()
     assert rep.balance == 1.0
     assert _read(spark, f"{out}/centres").count() <= 5
+
+
+@pytest.mark.parametrize("job", [
+    history.entity_mention_report, history.year_event_report, history.year_rank_report, history.date_count_report,
+    university.university_load, university.department_delete, university.course_delete_cascade,
+    university.fd_checked_insert, university.fd_insert_replay, enrolments.takes_upsert, enrolments.grade_update,
+    enrolments.takes_delete_orphans, enrolments.year_partition_routing, enrolments.year_partition_move,
+    fares.fare_comparison, contacts.fair_kmeans_contacts, essay_models.essay_tfidf_grader], ids=lambda job: job.__name__)
+def test_plain_call_writes_to_scratch(spark, sf001, job):
+    job(spark, sf001)
+    done = [d for d in os.listdir(shared_dir(spark)) if d.startswith(job.__name__)]
+    assert any("_SUCCESS" in files for d in done for _, _, files in os.walk(os.path.join(shared_dir(spark), d)))

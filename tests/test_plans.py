@@ -4,7 +4,15 @@ scans read only the columns a job uses."""
 import pytest
 
 from test_oracles import PAIRS
-from tessera.plans import fares, history, university
+from tessera.plans import contacts, enrolments, essays, fares, history, songs, university
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(monkeypatch):
+    """Jobs return what they are about to write instead of rows read back, so plans reach the scans."""
+    for module in (contacts, enrolments, essays, fares, history, songs, university):
+        for name in {"written", "cut_lineage"} & set(vars(module)):
+            monkeypatch.setattr(module, name, lambda df, *_: df)
 
 
 def _plan(df):
@@ -35,7 +43,6 @@ def test_fare_comparison_one_shuffle(spark, sf001):
 
 
 def test_keyed_changes_reduce_before_shuffle(spark, sf001):
-    from tessera.plans import enrolments
     plan = _plan(enrolments.takes_upsert(spark, sf001))
     assert "partial_max_by" in plan
     plan = _plan(university.foreign_key_violations(spark, sf001))
