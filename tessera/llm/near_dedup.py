@@ -7,14 +7,16 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.llm.components import components
 from tessera.llm.texts import blocks, map_batches, mix, prefix_sums, saved, span_hashes, word_spans
+from tessera.session import ship_package
 
 SHINGLE_WORDS = 5
 BANDS = 36
 BAND_ROWS = 7
+BLOCK = 256
 
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -123,6 +125,81 @@ def _with_centres(members: DataFrame) -> DataFrame:
     return members.join(centres.filter("n > 1").select("bucket", "centre"), "bucket")
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text, with the size of its set."""
+    for batch in batches:
+        for part, data, offsets in blocks(batch, "text"):
+            sets = shingle_sets(data, offsets)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            yield pa.record_batch({"node": part.column("node").take(pa.array(np.repeat(np.arange(len(sets)), sizes))),
+                                   "size": pa.array(np.repeat(sizes, sizes)),
+                                   "shingle": pa.array(np.concatenate(sets).view(np.int64))})
+
+
+def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """Number of values that every two of the sets share, ``width`` values at a time."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, column = row[n[column] > 1], (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        own = slice(*np.searchsorted(column, [low, low + width]))
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[row[own], column[own] - low] = 1
+        common += (has @ has.T).astype(np.int64)
+    return common
+
+
+def _linked_within(percent: int):
+    """Compares all texts of a table; links each to the first one reachable over confirmed pairs."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes = table.column("node").to_numpy()
+        sets = [s for batch in table.combine_chunks().to_batches() for _, d, o in blocks(batch, "text")
+                for s in shingle_sets(d, o)]
+        size = np.array([len(s) for s in sets], np.int64)
+        common = common_counts(sets)
+        a, b = np.nonzero(100 * common >= percent * (size[:, None] + size - common))
+        first, before = np.arange(len(sets)), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            np.minimum.at(first, a, before[b])
+        moved = first != np.arange(len(sets))
+        return pa.table({"a": nodes[first[moved]], "b": nodes[moved]})
+    return run
+
+
+def _remaining_links(texts: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of ``texts`` (node, component, text), whatever their number.
+
+    Of two sets that are alike enough, each has one of the other's rarest
+    shingles among its own rarest, so only texts that share such a shingle are
+    compared. Shingles with the same texts count once. Many texts of one
+    shingle are compared in pairs of blocks, each a task's work of its own.
+    """
+    shingles = saved(map_batches(texts.select("node", "text"), _shingles, "node long, size long, shingle long"),
+                     "shingles")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("node").orderBy("n", "shingle")
+    rare = (shingles.join(shared, "shingle").withColumn("place", F.row_number().over(rarest))
+            .filter(f"n > 1 and place <= size - ceil({percent} * size / 100) + 1")
+            .join(texts.select("node", "component"), "node").select("node", "component", "shingle"))
+    rare = saved(rare, "rare")
+    groups = (rare.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")).filter("low <> high")
+        .groupBy("same", "n").agg(F.min("shingle").alias("shingle")))
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    other = F.explode(F.filter(F.sequence(F.lit(0), parts - 1), lambda j: (j != own) | (parts == 1)))
+    cells = (rare.join(groups, "shingle").select("node", "shingle", own.alias("own"), other.alias("other"))
+             .select("node", "shingle", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    ship_package(texts.sparkSession)
+    return saved(cells.join(texts.select("node", "text"), "node").groupBy("shingle", "i", "j")
+                 .applyInArrow(_linked_within(percent), "a long, b long").distinct(), "confirmed")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Groups documents whose 5-word shingle sets are ``percent`` % alike or more.
 
@@ -134,11 +211,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Nodes meet in the buckets of banded minima. Every bucket links its members
     to one centre, its smallest doc_id, and each link is confirmed on the full
     sets. Members that end in another component than their centre form a
-    second star. So the number of pairs grows with the number of nodes, not
-    with the square of a group. Two documents at 85 % share 11 of 36 bands on
-    average, none about once in a million. If a centre is like neither of two
-    linked documents, these also agree where it differs, and so meet in
-    buckets without it.
+    second star. Two documents at 85 % share 11 of 36 bands on average, none
+    about once in a million. Where a bucket still holds several components,
+    its members may be alike without being like a centre; these are compared
+    with all others that share one of their rarest shingles. So groups on a
+    common template are told apart without comparing each with each, and no
+    link within a bucket is missed.
 
     A null or blank text has no shingles and is its own component. Rows that
     share a doc_id count as one document. A row without doc_id links with its
@@ -173,7 +251,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                    "centre", "left")
              .filter(F.coalesce("component", "node") != F.coalesce("centre_component", "centre"))
              .select("node", "size", "bucket"))
-    groups = components(links.union(confirmed(saved(_with_centres(apart), "buckets"))))
+    links = links.union(confirmed(saved(_with_centres(apart), "buckets")))
+    groups = components(links)
+    others = members.filter("node <> centre").join(groups, "node", "left").select(
+        "bucket", "node", F.coalesce("component", "node").alias("component"))
+    several = (others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low <> high").select("bucket"))
+    untested = saved(others.join(several, "bucket").select("node", "component").distinct()
+                     .join(texts.select(F.col("doc_id").alias("node"), "text").dropDuplicates(["node"]), "node"),
+                     "untested")
+    if not untested.isEmpty():
+        groups = components(links.union(_remaining_links(untested, percent)))
     found = (nodes.select("set_id", F.col("doc_id").alias("node")).join(groups, "node", "left")
              .select("set_id", F.coalesce("component", "node").alias("component")))
     return (sketches.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")

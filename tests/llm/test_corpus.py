@@ -70,6 +70,19 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_that_are_like_no_centre(spark):
+    def version(group, edited):
+        words = [f"w{i}" for i in range(300)]
+        words[100:122] = [f"g{group}x{i}" for i in range(22)]
+        if edited:
+            words[200:218] = [f"c{group}x{i}" for i in range(18)]
+        return " ".join(words)
+
+    texts = [version(94, False), version(130, False), version(194, False), version(194, True)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
+
+
 def test_repeats(docs, texts, empty):
     data = [(t or "").encode() for t in texts]
     seen = {}
