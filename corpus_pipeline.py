@@ -19,6 +19,9 @@ from tessera.llm.repeats import cut_repeats
 from tessera.llm.texts import saved
 
 
+ALIKE_PERCENT = 80
+
+
 def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """Leaves out the documents that ``judged`` does not keep; rows without an id stay."""
     return docs.join(judged.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
@@ -30,8 +33,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    return _without(docs, near_duplicates(docs))
+    """The first document of every group of near copies, which share 80 % of their shingles or more."""
+    return _without(docs, near_duplicates(docs, ALIKE_PERCENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

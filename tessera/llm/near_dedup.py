@@ -14,8 +14,8 @@ from tessera.llm.texts import blocks, map_batches, mix, prefix_sums, saved, span
 from tessera.session import ship_package
 
 SHINGLE_WORDS = 5
-BANDS = 36
-BAND_ROWS = 7
+MINIMA = 252
+MISSED = 1e-5
 BLOCK = 256
 
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -62,7 +62,15 @@ def _densify(bins: np.ndarray, filled: np.ndarray) -> None:
         row, column = row[~found], column[~found]
 
 
-def band_keys(sets: list[np.ndarray], bands: int = BANDS, rows: int = BAND_ROWS) -> np.ndarray:
+def band_layout(percent: int) -> tuple[int, int]:
+    """Bands and rows per band: the longest bands that miss a pair at ``percent`` % at most once in 100,000."""
+    for rows in (7, 6, 4, 3, 2):
+        if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= MISSED:
+            return MINIMA // rows, rows
+    return MINIMA, 1
+
+
+def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     """One hash per set and band of one-permutation minima.
 
     The hash range is cut into ``bands * rows`` bins; the sets are sorted, so
@@ -97,7 +105,7 @@ def _sketches(percent: int):
                 able = [i for i, s in enumerate(sets) if _linkable(len(s), percent)]
                 keys = [None] * len(sets)
                 if able:
-                    for i, row in zip(able, band_keys([sets[i] for i in able]).view(np.int64)):
+                    for i, row in zip(able, band_keys([sets[i] for i in able], *band_layout(percent)).view(np.int64)):
                         keys[i] = row
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_one_of_near_copies
 from tessera.llm.fingerprints import fingerprints_of_edits, paragraph_digests
 from tessera.llm.language import identify_languages
 from tessera.llm.main_text import extract_main_text
@@ -83,6 +84,14 @@ def test_near_duplicates_that_are_like_no_centre(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 1, 2: 2, 3: 2}
 
 
+def test_pipeline_keeps_one_of_copies_at_82_percent(spark):
+    words = [f"w{i}" for i in range(204)]
+    texts = [" ".join(words), " ".join(words[:90] + [f"new{i}" for i in range(16)] + words[106:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in keep_one_of_near_copies(spark, docs, "").collect()] == [0]
+    assert near_duplicates(docs).filter("kept").count() == 2
+
+
 def test_repeats(docs, texts, empty):
     data = [(t or "").encode() for t in texts]
     seen = {}
