@@ -76,13 +76,17 @@ def _softmax(logs: Column) -> Column:
 
 
 def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "source", suffix: str | None = None,
-                       least_share: float = 0.001, trust: float = 0.9, strength: float = 20.0) -> DataFrame:
+                       least_share: float = 0.001, trust: float = 0.9, strength: float = 20.0,
+                       least_documents: int = 20) -> DataFrame:
     """The most probable language of each document and whether to keep it.
 
     ``docs`` has doc_id, text and the columns named by ``declared`` (language
     in the markup, such as ``en-GB``), ``host`` and, if any, ``suffix`` (of the
-    address). Languages are those that at least ``least_share`` of the rows
-    declare. Letter statistics are counted over all rows with a declaration.
+    address). Languages are those that ``least_documents`` rows declare, or
+    at least ``least_share`` of the rows if that is fewer. Letter statistics
+    are counted over all rows with such a declaration. A text in none of these
+    languages that declares a rarer one is taken at its word, with probability
+    ``trust``, as there are no letter counts to judge it by.
 
     Four kinds of evidence are multiplied: the likelihood of the text, the
     declaration (right with probability ``trust``), and the share of each
@@ -91,7 +95,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
 
     Returns doc_id, language, probability and kept. A document is not kept if
     it has no letters, or if its letters are likelier under even spread than
-    in the language found. A null declaration, host or suffix is no evidence
+    in the language found and no rarer one is declared. A null declaration, host or suffix is no evidence
     or a group of its own. Without any declaration no language is known:
     language is null and nothing is kept. Repeated rows are judged alike.
     """
@@ -101,7 +105,7 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
                        (F.col(suffix) if suffix else F.lit(None)).cast("string").alias("suffix"))
     shares = rows.filter("declared is not null").groupBy("declared").count()
     total = shares.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r[0] for r in shares.filter(F.col("count") >= least_share * total).collect())
+    languages = sorted(r[0] for r in shares.filter(F.col("count") >= min(least_documents, least_share * total)).collect())
     table = np.ones((len(languages), BUCKETS))
     counted = map_batches(rows.filter(F.col("declared").isin(languages)).select("text", "declared"), _gram_counts,
                           "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n"))
@@ -123,7 +127,10 @@ def identify_languages(docs: DataFrame, declared: str = "lang", host: str = "sou
     scored = with_group_rates(scored, "share", ["suffix", "host"], strength, "prior")
     posterior = _softmax(F.zip_with("fused", "prior", lambda a, p: a + F.log(p + 1e-9)))
     best = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    return (scored.withColumn("posterior", posterior).withColumn("best", best)
-            .select("doc_id", F.element_at(names, F.col("best")).alias("language"),
-                    F.array_max("posterior").alias("probability"),
-                    ((F.col("grams") > 0) & (F.element_at("evidence", F.col("best")) > 0)).alias("kept")))
+    fits = F.element_at("evidence", F.col("best")) > 0
+    rare = F.col("declared").isNotNull() & ~F.array_contains(names, F.col("declared")) & (F.col("grams") > 0) & ~fits
+    return (scored.withColumn("posterior", posterior).withColumn("best", best).withColumn("rare", rare)
+            .select("doc_id", F.when(F.col("rare"), F.col("declared")).otherwise(F.element_at(names, F.col("best")))
+                    .alias("language"),
+                    F.when(F.col("rare"), trust).otherwise(F.array_max("posterior")).alias("probability"),
+                    ((F.col("grams") > 0) & (fits | F.col("rare"))).alias("kept")))

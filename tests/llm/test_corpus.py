@@ -176,6 +176,17 @@ def test_languages_and_quality(spark, empty):
     assert document_quality(empty, labels).count() == 0
 
 
+def test_rare_languages_are_kept(spark):
+    greek = F.col("doc_id") % 1600 == 0
+    georgian = F.col("doc_id").isin(1, 2)
+    docs = spark.range(40000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(greek, "το σπίτι και η θάλασσα με τον ήλιο").when(georgian, "სახლი და ზღვა მზე")
+        .otherwise("the house and the sea with the sun").alias("text"),
+        F.when(greek, "el").when(georgian, "ka").otherwise("en").alias("lang"), F.lit("h").alias("source"))
+    found = identify_languages(docs).groupBy("language", "kept").count().collect()
+    assert sorted(map(tuple, found)) == [("el", True, 25), ("en", True, 39973), ("ka", True, 2)]
+
+
 def test_main_text():
     article = "<h1>Head</h1><p>First <b>bo</b>ld&amp;\n text.<p>" + "More of it. " * 20
     for page in (f"<nav><a href=x>Menu</a></nav><article>{article}</article><footer>Foot</footer>",
