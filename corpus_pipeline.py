@@ -15,7 +15,7 @@ from tessera.llm.language import identify_languages
 from tessera.llm.mixing import mix_documents
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
-from tessera.llm.repeats import cut_repeats
+from tessera.llm.repeats import cut_repeated_words
 from tessera.llm.texts import saved
 
 
@@ -38,10 +38,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without long passages that occur elsewhere; characters cut in half go too."""
-    left = F.regexp_replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), "�", "")
-    text = F.when(F.col("cut.n_removed") > 0, left).otherwise(F.col("text"))
-    return (cut_repeats(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without passages of more than 50 words that occur elsewhere."""
+    text = F.when(F.col("cut.n_removed") > 0, F.col("cut.kept").cast("string")).otherwise(F.col("text"))
+    return (cut_repeated_words(docs).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 

@@ -9,13 +9,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.texts import blocks, map_batches, mix, prefix_sums, saved, span_hashes
+from tessera.llm.texts import blocks, map_batches, mix, prefix_sums, saved, span_hashes, word_spans
 from tessera.session import ship_package
 
 WINDOW = 400
 ANCHOR = 100
 PART = 16
 SPREAD = 4
+WORDS = 51
+CODE = 4
 RUN = "ref long, base int, first int, last int, lead int, key long, cover long"
 
 
@@ -170,18 +172,32 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW, anchor: int = ANCHO
     return repeated.union(repeated_parts).union(_sift(saved(single, "windows"))[0])
 
 
-def _cut(window: int):
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as one hash of ``CODE`` bytes per word."""
+    for batch in batches:
+        for rows, data, offsets in blocks(batch, "bytes"):
+            starts, ends, firsts = word_spans(data, offsets)
+            codes = (span_hashes(prefix_sums(data), starts, ends) >> np.uint64(32)).astype("<u4").tobytes()
+            yield pa.record_batch({"ref": rows.column("ref"), "bytes": pa.array(
+                [codes[CODE * a:CODE * b] for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())], pa.binary())})
+
+
+def _cut(window: int, by_words: bool = False):
     def run(texts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for text, runs in texts:
             rows = []
             for data, own in zip(text, runs):
                 data = data or b""
                 kept, end, spans = [], 0, 0
-                for r in sorted((r["first"], r["last"]) for r in own) if own is not None else ():
-                    if r[0] > end or not spans:
-                        kept.append(data[end:r[0]])
+                ranges = [(r["first"], r["last"] + window) for r in own] if own is not None else []
+                if by_words and ranges:
+                    starts, ends, _ = word_spans(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                    ranges = [(int(starts[a]), int(ends[b - 1])) for a, b in ranges]
+                for first, last in sorted(ranges):
+                    if first > end or not spans:
+                        kept.append(data[end:first])
                         spans += 1
-                    end = max(end, r[1] + window)
+                    end = max(end, last)
                 kept.append(data[end:])
                 kept = b"".join(kept)
                 rows.append((kept, len(data) - len(kept), spans))
@@ -204,10 +220,33 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     text = F.encode(F.col("text").cast("string"), "utf-8")
     ref = F.xxhash64(F.col("text").cast("string"), F.length(text))
-    runs = repeated_windows(docs.select(ref.alias("ref"), text.alias("bytes")), window)
+    return _without_runs(docs, repeated_windows(docs.select(ref.alias("ref"), text.alias("bytes")), window),
+                         _cut(window))
+
+
+def cut_repeated_words(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """Removes every passage of ``words`` words or more that occurs twice, however short the words.
+
+    Like ``cut_repeats``, but counts words instead of bytes and cuts between
+    words only. White space between words may differ.
+    """
+    text = F.encode(F.col("text").cast("string"), "utf-8")
+    ref = F.xxhash64(F.col("text").cast("string"), F.length(text))
+    codes = saved(map_batches(docs.select(ref.alias("ref"), text.alias("bytes")), _word_codes,
+                              "ref long, bytes binary"), "words")
+    runs = repeated_windows(codes, words * CODE, max(words // 4, 1) * CODE)
+    runs = runs.select("ref", F.ceil(F.col("first") / CODE).cast("int").alias("first"),
+                       F.floor(F.col("last") / CODE).cast("int").alias("last")).filter("first <= last")
+    return _without_runs(docs, runs, _cut(words, by_words=True))
+
+
+def _without_runs(docs: DataFrame, runs: DataFrame, function) -> DataFrame:
+    """Adds what ``function`` leaves of each text without its runs."""
+    text = F.encode(F.col("text").cast("string"), "utf-8")
+    ref = F.xxhash64(F.col("text").cast("string"), F.length(text))
     spans = runs.distinct().groupBy("ref").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     ship_package(docs.sparkSession)
-    cut = F.pandas_udf(_cut(window), "kept binary, n_removed long, n_spans long")
+    cut = F.pandas_udf(function, "kept binary, n_removed long, n_spans long")
     spans = spans.select(F.col("ref").alias("_ref"), F.col("spans").alias("_spans"))
     return (docs.join(spans, ref == F.col("_ref"), "left")
             .withColumn("cut", cut(text, F.col("_spans"))).drop("_ref", "_spans"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_one_of_near_copies
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_copies
 from tessera.llm.fingerprints import fingerprints_of_edits, paragraph_digests
 from tessera.llm.language import identify_languages
 from tessera.llm.main_text import extract_main_text
@@ -108,6 +108,14 @@ def test_repeats(docs, texts, empty):
     assert cut_repeats(empty).count() == 0
 
 
+def test_pipeline_cuts_passages_of_more_than_50_words(spark):
+    long, short = (" ".join(f"{c}{i}é" for i in range(n)) for c, n in (("a", 51), ("b", 50)))
+    texts = [f"one {long} two", f"three four {long}", f"five {short} six", f"{short} seven", None, ""]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r.doc_id: r.text for r in cut_repeated_passages(spark, docs, "").collect()}
+    assert found == dict(enumerate(["one  two", "three four ", *texts[2:]]))
+
+
 def test_token_counts_and_packing(docs, texts, empty):
     count, pack = _vocabulary("byte_bpe_50k.json"), _vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(count)
