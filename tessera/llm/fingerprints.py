@@ -11,17 +11,28 @@ from tessera.session import shuffle_partitions
 CELLS = 24
 FIRST_SIZE = 96
 PEEL_ROUNDS = 3
+CUT_WORDS = 16
 PARAGRAPH = r"[^\n]{120,}?[.!?]+(?=\s|$)|[^\n]+"
 _CELL = ["cell", "n", "key", "mark"]
 
 
+def _pieces(paragraph: Column) -> Column:
+    """Cuts a paragraph where a hash of the two neighbouring words says so, every ``CUT_WORDS`` words on average."""
+    def marked(words: Column) -> Column:
+        return F.array_join(F.transform(words, lambda w, i: F.when(
+            F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(CUT_WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w)), " ")
+    return F.flatten(F.transform(F.array(F.split(paragraph, r"\s+")), lambda words: F.split(marked(words), "\n")))
+
+
 def paragraph_digests(text: Column) -> Column:
     """64-bit hashes of the distinct paragraphs of a text.
 
     A paragraph is a line, or in a longer line as many whole sentences as make
-    up 120 characters.
+    up 120 characters. Each is cut further between words chosen by their
+    hash, so an edit leaves the digests of the words before and after it alone.
     """
-    parts = F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.trim(p))
+    parts = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), _pieces))
+    parts = F.transform(parts, lambda p: F.trim(p))
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 

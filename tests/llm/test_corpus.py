@@ -154,6 +154,12 @@ def test_fingerprints(docs, texts, empty):
     assert fingerprints_of_edits(empty).count() == 0
 
 
+def test_edited_lines_without_sentences_stay_alike(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(400)) for c in "abc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.near_edited > 0.2 and r.near_next == 0 for r in fingerprints_of_edits(docs).collect())
+
+
 def test_search(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-9, 9, (300, 6))
