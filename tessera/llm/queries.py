@@ -9,6 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.llm.code_search import approximate_top_k
+from tessera.llm.divergence import source_divergence
 from tessera.llm.fingerprints import fingerprints_of_edits
 from tessera.llm.language import identify_languages
 from tessera.llm.main_text import main_text
@@ -93,3 +95,14 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_word_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 20 nearest embeddings of every 20th vector, found by binary codes."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return approximate_top_k(vectors, "vec_id % 20 = 0", 20)
