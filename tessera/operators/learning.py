@@ -1,18 +1,17 @@
 """Feature preparation and data-parallel training of small networks.
 
-Scaling and pooling are array expressions. Networks train with parameter
-averaging, in the same way at every table size: the training rows are hashed
-by id into ``SHARDS`` shards and checkpointed. In every round each shard gets
-the current weights and reads its rows in Arrow batches, training
-``LOCAL_EPOCHS`` epochs of mini-batches on each, so no task holds more than
-one batch. The weights are then summed on the executors, weighted by rows, and
-the driver receives one merged set.
+Scaling and pooling are array expressions. Networks train on shards of the
+training rows, hashed by id, one task each. An epoch is one pass of every task
+over all its rows in mini-batches. After a number of epochs the tasks return
+their weights, which are averaged by rows on an executor and sent out again;
+the driver holds one set.
 """
 
 from __future__ import annotations
 
-import io
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import Sequence
 
 import numpy as np
@@ -20,18 +19,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.netmath import (NetConfig, Params, SparseRows, backward, forward,
-                                       init_params, loss_gradient, penalty, settle_sparse_cache,
-                                       step)
+from tessera.operators.netmath import (NetConfig, descend, forward, gradients, loss_gradient, penalty,
+                                       starting_weights)
 from tessera.session import cut_lineage, ship_package
 
-# Tasks that train at the same time, and epochs between two merges of their weights.
+# Least number of shards, and the rows of a shard beyond which there are more.
 SHARDS = 4
+SHARD_ROWS = 1 << 17
+# Epochs between two merges of the weights.
 LOCAL_EPOCHS = 20
-# Summed values per row while weights are merged.
-SLOT = 1 << 16
-_ERRORS = 5
-
 
 # ------------------------------------------------------------ features
 
@@ -70,173 +66,167 @@ def pool_triples(arr: str | Column, weights: Sequence[float]) -> Column:
 
 # ------------------------------------------------------------ training
 
-def _pack(arrays: list[np.ndarray]) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, *arrays)
-    return buf.getvalue()
+@dataclass(frozen=True)
+class Inputs:
+    """Where a table holds the ``width`` inputs of a network.
 
+    ``columns`` is one array column, or the positions and the values of sparse
+    rows, where values of the same position add up.
+    """
+    width: int
+    columns: tuple[str, ...] = ("features",)
 
-def _unpack(blob: bytes) -> list[np.ndarray]:
-    with np.load(io.BytesIO(blob)) as z:
-        return [z[f"arr_{i}"] for i in range(len(z.files))]
 
+class _Rows:
+    """Inputs of many rows, given out as dense matrices of a few."""
 
-class Inputs:
-    """Feature columns of a pandas batch as a dense matrix or sparse rows."""
+    def __init__(self, batches: list[pd.DataFrame], inputs: Inputs):
+        values = [v for b in batches for v in b[inputs.columns[-1]]]
+        self.width, self.ends = inputs.width, np.cumsum([0] + [len(v) for v in values])
+        self.values = np.concatenate(values + [np.zeros(0)]).astype(np.float32)
+        self.places = None
+        if len(inputs.columns) == 2:
+            places = [p for b in batches for p in b[inputs.columns[0]]]
+            self.places = np.concatenate(places + [np.zeros(0)]).astype(np.int32)
 
-    def __init__(self, pdf: pd.DataFrame, dense: str | None, sparse: tuple[str, str] | None):
-        self.dense = np.stack(pdf[dense].to_numpy()) if dense and len(pdf) else None
-        self.sparse = (list(pdf[sparse[0]]), list(pdf[sparse[1]])) if sparse else None
-        self.n = len(pdf)
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        if self.places is None:
+            return self.values.reshape(-1, self.width)[rows]
+        out = np.zeros((len(rows), self.width), dtype=np.float32)
+        for i, row in enumerate(rows):
+            own = slice(self.ends[row], self.ends[row + 1])
+            np.add.at(out[i], self.places[own], self.values[own])
+        return out
 
-    def take(self, idx: np.ndarray):
-        if self.sparse is not None:
-            return SparseRows([np.asarray(self.sparse[0][i]) for i in idx],
-                              [np.asarray(self.sparse[1][i]) for i in idx])
-        return self.dense[idx]
 
+def input_matrix(batch: pd.DataFrame, inputs: Inputs) -> np.ndarray:
+    """The inputs of a batch, one row each."""
+    return _Rows([batch], inputs).take(np.arange(len(batch)))
 
-def _predict(cfg: NetConfig, p: Params, x: Inputs, batch: int = 4096) -> np.ndarray:
-    out = np.zeros(x.n)
-    for s in range(0, x.n, batch):
-        idx = np.arange(s, min(x.n, s + batch))
-        out[idx] = forward(cfg, p, x.take(idx))[0]
-    return out
 
+def _outputs(cfg: NetConfig, params: list[np.ndarray], rows: _Rows) -> np.ndarray:
+    """Outputs of every target (first axis) for all rows."""
+    n = len(rows.ends) - 1
+    return np.concatenate([np.zeros((len(params[-1]), 0))] + [
+        forward(cfg, params, rows.take(np.arange(i, min(i + 1024, n))))[0] for i in range(0, n, 1024)], axis=1)
 
-def _shard_job(cfg: NetConfig, blob_bc, n_layers: int, dense, sparse, label: str,
-               epochs: int, start_epoch: int, track: bool):
-    """Trains one shard for a round and returns what the shards are to sum up.
 
-    That is the number of training rows, five error sums per epoch (with
-    ``track``) and the weights times the number of rows. The first epoch's
-    errors are those of the weights as they were sent.
-    """
-    def run(batches):
-        from pyspark import TaskContext
-        shard = TaskContext.get().partitionId()
-        arrays = _unpack(blob_bc.value)
-        has_cache = len(arrays) > 2 * n_layers
-        sent = Params.from_flat(arrays, n_layers, has_cache)
-        p = Params.from_flat([a.copy() for a in arrays], n_layers, has_cache)
-        last = np.zeros(p.weights[0].shape[0]) if sparse is not None else None
-        errors = np.zeros((epochs + 1, _ERRORS))
-        rows = t = 0
-        for number, pdf in enumerate(batches):
-            train, val = pdf[pdf["_train"]], pdf[~pdf["_train"]]
-            xt, xv = Inputs(train, dense, sparse), Inputs(val, dense, sparse)
-            yt, yv = train[label].to_numpy(float), val[label].to_numpy(float)
-            rows += xt.n
-
-            def measured(q):
-                return [((_predict(cfg, q, xt) - yt) ** 2).sum(), xt.n,
-                        ((_predict(cfg, q, xv) - yv) ** 2).sum(), xv.n, penalty(cfg, q) * xt.n]
-
-            if track:
-                errors[0] += measured(sent)
-            for e in range(epochs):
-                rng = np.random.default_rng([cfg.seed, shard, start_epoch + e, number])
-                order = rng.permutation(xt.n)
-                for s in range(0, xt.n, cfg.batch):
-                    idx = order[s:s + cfg.batch]
-                    t += 1
-                    out, cache = forward(cfg, p, xt.take(idx), train=True, rng=rng)
-                    gw, gb = backward(cfg, p, cache, loss_gradient(cfg, out, yt[idx]))
-                    step(cfg, p, gw, gb, t, last)
-                if track:
-                    errors[e + 1] += measured(p)
-        settle_sparse_cache(cfg, p, t, last)
-        sums = np.concatenate([[rows], errors.ravel(), *(a.ravel() * rows for a in p.flat())])
-        for slot, low in enumerate(range(0, len(sums), SLOT)):
-            yield pd.DataFrame({"slot": [slot], "sums": [sums[low:low + SLOT]]})
-    return run
+def _labels(batches: list[pd.DataFrame], labels: list[str]) -> np.ndarray:
+    return np.concatenate([np.zeros((0, len(labels)))] + [b[labels] for b in batches]).T.astype(np.float32)
 
 
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"slot": rows["slot"].iloc[:1], "sums": [np.sum(np.stack(rows["sums"].to_numpy()), axis=0)]})
+def _errors(out: np.ndarray, y: np.ndarray) -> list[float]:
+    """Summed squared error of the rows that have a label, and their number."""
+    known = ~np.isnan(y)
+    return [float(((out - y)[known] ** 2).sum()), float(known.sum())]
 
 
-class FittedNetwork:
-    """A trained network: its settings, weights and per-epoch history."""
+def _training_task(cfg: NetConfig, sent, inputs: Inputs, labels: list[str], epochs: range, track: bool):
+    """Measures the weights as they were sent, trains on a shard for some epochs and returns sums to merge."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = list(batches)
+        parts = [[b[b["_train"] == own] for b in kept] for own in (True, False)]
+        (x, y), held_out = ((_Rows(p, inputs), _labels(p, labels)) for p in parts)
+        del kept, parts
+        state = [a.copy() for a in sent.value]
+        params, squares = state[:2 * len(cfg.layers())], state[2 * len(cfg.layers()):]
+        errors = [0.0] * 4
+        if track:
+            errors = _errors(_outputs(cfg, params, x), y) + _errors(_outputs(cfg, params, held_out[0]), held_out[1])
+        n = y.shape[1]
+        for epoch in epochs:
+            rng = np.random.default_rng([cfg.seed, n, epoch])
+            order = rng.permutation(n)
+            for i in range(0, n, cfg.batch):
+                part = order[i:i + cfg.batch]
+                out, tape = forward(cfg, params, x.take(part), rng)
+                descend(cfg, params, gradients(cfg, params, tape, loss_gradient(cfg, out, y[:, part])), squares)
+        weights = np.concatenate([a.ravel() for a in state]).astype(float) * n
+        yield pd.DataFrame({"sums": [np.array([*errors, n, *weights]).tobytes()]})
+    return run
 
-    def __init__(self, cfg: NetConfig, params: Params, n_in: int, history: list[dict]):
-        self.cfg, self.params, self.n_in, self.history = cfg, params, n_in, history
 
+def _added_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total = 0.0
+    for batch in batches:
+        for sums in batch["sums"]:
+            total = total + np.frombuffer(sums)
+    if np.ndim(total):
+        yield pd.DataFrame({"sums": [total.tobytes()]})
 
-def fit_network(train: DataFrame, cfg: NetConfig, n_in: int, id_col: str, label: str,
-                dense: str | None = "features", sparse: tuple[str, str] | None = None,
-                valid: DataFrame | None = None, shards: int = SHARDS,
-                local_epochs: int = LOCAL_EPOCHS, track: bool = False) -> FittedNetwork:
-    """Trains a network on ``train`` (and tracks ``valid`` when given).
 
-    ``shards`` tasks train at the same time and merge their weights after
-    every ``local_epochs`` epochs. With ``track``, the history holds per epoch
-    the mean squared training error, the weight penalty and the validation
-    RMSE after it. Where an epoch ends in a merge, these are the merged
-    network's; within a round each shard measures its own weights on its own
-    rows. An empty ``train`` leaves the starting weights.
+@dataclass
+class FittedNetwork:
+    """Trained networks, one per label, and the errors after each epoch."""
+    cfg: NetConfig
+    inputs: Inputs
+    labels: list[str]
+    params: list[np.ndarray]
+    history: list[dict] = field(default_factory=list)
+
+
+def fit_network(train: DataFrame, cfg: NetConfig, inputs: Inputs, id_col: str, labels: list[str],
+                valid: DataFrame | None = None, shards: int | None = None, local_epochs: int = LOCAL_EPOCHS,
+                track: bool = False) -> FittedNetwork:
+    """Trains one network per label on ``train``, all of them in the same pass.
+
+    The labels' networks have equal settings and read the same rows; a row
+    without one of the labels teaches the others. There are ``shards`` tasks,
+    by default ``SHARDS`` or as many as keep a shard near ``SHARD_ROWS`` rows,
+    which its task holds in memory. They merge their weights after every
+    ``local_epochs`` epochs, and after each one with ``track``. The history
+    then has per epoch the mean squared training error, the weight penalty and
+    the RMSE on ``valid``, all of the merged weights. An empty ``train`` leaves
+    the starting weights.
     """
     spark = train.sparkSession
     ship_package(spark)
-    feats = [dense] if dense else list(sparse)
-    cols = [id_col, *feats, label]
+    cols = [id_col, *inputs.columns, *(F.col(c).cast("double").alias(c) for c in labels)]
     data = train.select(*cols).withColumn("_train", F.lit(True))
     if valid is not None:
         data = data.unionByName(valid.select(*cols).withColumn("_train", F.lit(False)))
-    # Hash order, so that a batch is a fair draw of its shard.
+    known = train.agg(F.count("*"), *(F.avg(c) for c in labels)).first()
+    shards = shards or max(SHARDS, -(-known[0] // SHARD_ROWS))
+    # Sorted, so that a shard trains alike wherever it runs.
     data = cut_lineage(data.repartition(shards, id_col).sortWithinPartitions(F.xxhash64(id_col), id_col))
-    arrays = init_params(cfg, n_in).flat()
-    n_layers = len(arrays) // (4 if cfg.optimizer == "rmsprop" else 2)
-    history: dict[int, np.ndarray] = {}
-    epoch = 0
-    while epoch < cfg.epochs or track and epoch not in history:
-        epochs = min(local_epochs, cfg.epochs - epoch)
-        bc = spark.sparkContext.broadcast(_pack(arrays))
-        job = _shard_job(cfg, bc, n_layers, dense, sparse, label, epochs, epoch, track)
-        slots = (data.mapInPandas(job, "slot int, sums array<double>")
-                 .groupBy("slot").applyInPandas(_add_up, "slot int, sums array<double>").collect())
-        bc.unpersist()
-        if not slots:
-            raise RuntimeError("a training round returned no weights")
-        sums = np.concatenate([r.sums for r in sorted(slots, key=lambda r: r.slot)])
-        start = 1 + _ERRORS * (epochs + 1)
-        if track:
-            inner = sums[1:start].reshape(-1, _ERRORS)[:max(epochs, 1)]
-            history.update({epoch + i: e for i, e in enumerate(inner)})
-        if sums[0]:
-            ends = np.cumsum([a.size for a in arrays])[:-1]
-            arrays = [m.reshape(a.shape) for m, a in zip(np.split(sums[start:] / sums[0], ends), arrays)]
-        epoch += epochs
-    return FittedNetwork(cfg, Params.from_flat(arrays[:2 * n_layers], n_layers, False), n_in,
-                         [_errors(e, sums) for e, sums in sorted(history.items()) if e])
-
-
-def _errors(epoch: int, sums: np.ndarray) -> dict:
-    sse_train, n_train, sse_val, n_val, weighted = sums.tolist()
-    return {"epoch": epoch, "train_mse": sse_train / n_train if n_train else math.nan,
-            "val_rmse": math.sqrt(sse_val / n_val) if n_val else math.nan,
-            "penalty": weighted / n_train if n_train else math.nan}
-
-
-def score_network(df: DataFrame, model: FittedNetwork, id_col: str,
-                  dense: str | None = "features", sparse: tuple[str, str] | None = None,
-                  name: str = "prediction") -> DataFrame:
-    """``(id, prediction)``: one forward pass per row, in Arrow batches."""
-    spark = df.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(_pack(model.params.flat()))
-    cfg, n_layers = model.cfg, len(model.params.weights)
-    feats = [dense] if dense else list(sparse)
-
-    def run(batches):
-        arrays = _unpack(bc.value)
-        p = Params.from_flat(arrays, n_layers, len(arrays) > 2 * n_layers)
-        for pdf in batches:
-            x = Inputs(pdf, dense, sparse)
-            yield pd.DataFrame({id_col: pdf[id_col], name: _predict(cfg, p, x)})
-    id_type = df.schema[id_col].dataType.simpleString()
-    return df.select(id_col, *feats).mapInPandas(run, f"{id_col} {id_type}, {name} double")
+    state = starting_weights(cfg, inputs.width, [m or 0.0 for m in known[1:]])
+    layers = len(state)
+    if cfg.optimizer == "rmsprop":
+        state += [np.zeros_like(p) for p in state]
+    step = 1 if track else local_epochs
+    history = []
+    for low in range(1, cfg.epochs + 1 + track, step):
+        sent = spark.sparkContext.broadcast(state)
+        task = _training_task(cfg, sent, inputs, labels, range(low, min(low + step, cfg.epochs + 1)), track)
+        merged = data.mapInPandas(task, "sums binary").repartition(1).mapInPandas(_added_up, "sums binary").collect()
+        sent.unpersist()
+        if not merged:
+            break  # no rows
+        errors, n, sums = np.split(np.frombuffer(merged[0].sums), [4, 5])
+        if track and low > 1:
+            history.append({"epoch": low - 1, "train_mse": errors[0] / errors[1] if errors[1] else math.nan,
+                            "val_rmse": math.sqrt(errors[2] / errors[3]) if errors[3] else math.nan,
+                            "penalty": penalty(cfg, state[:layers])})
+        if n[0]:
+            ends = np.cumsum([a.size for a in state])[:-1]
+            state = [m.reshape(a.shape).astype(np.float32) for m, a in zip(np.split(sums / n[0], ends), state)]
+    return FittedNetwork(cfg, inputs, labels, state[:layers], history)
+
+
+def score_network(df: DataFrame, model: FittedNetwork, id_col: str) -> DataFrame:
+    """``id`` and one prediction per label, in a column of its name: one forward pass per batch of rows."""
+    ship_package(df.sparkSession)
+    sent = df.sparkSession.sparkContext.broadcast(model.params)
+    cfg, inputs, labels = model.cfg, model.inputs, model.labels
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = _outputs(cfg, sent.value, _Rows([batch], inputs))
+            yield pd.DataFrame({id_col: batch[id_col], **dict(zip(labels, out.astype(float)))})
 
+    id_type = df.schema[id_col].dataType.simpleString()
+    return df.select(id_col, *inputs.columns).mapInPandas(
+        run, ", ".join([f"`{id_col}` {id_type}", *(f"`{c}` double" for c in labels)]))
 
 
 def cross_entropy(df: DataFrame, onehot: str, probs: str, floor: float = 1e-15) -> Column:

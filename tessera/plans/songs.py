@@ -65,25 +65,27 @@ def song_feature_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_year_network(data: DataFrame, cfg: NetConfig, track: bool = False) -> ln.FittedNetwork:
     train = data.where(F.col("part") == "train")
     valid = data.where(F.col("part") == "validation")
-    mean = train.agg(F.avg("label")).first()[0]
-    n_in = len(data.select("features").first()[0])
-    cfg = replace(cfg, output_bias=mean)
-    return ln.fit_network(train, cfg, n_in, "song_id", "label", valid=valid, track=track)
+    inputs = ln.Inputs(len(data.select("features").first()[0]))
+    return ln.fit_network(train, cfg, inputs, "song_id", ["label"], valid=valid, track=track)
 
 
 def year_report(data: DataFrame, model: ln.FittedNetwork) -> dict:
     """Validation RMSE of the network and of the training-mean predictor."""
     mean = data.where(F.col("part") == "train").agg(F.avg("label")).first()[0]
     valid = data.where(F.col("part") == "validation")
-    scored = ln.score_network(valid, model, "song_id").join(valid, "song_id")
+    scored = _predicted(valid, model).join(valid, "song_id")
     row = scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse"),
                      F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("label"), 2))).alias("base")).first()
     return {"val_rmse": row.rmse, "mean_rmse": row.base}
 
 
+def _predicted(songs: DataFrame, model: ln.FittedNetwork) -> DataFrame:
+    return ln.score_network(songs, model, "song_id").withColumnRenamed("label", "prediction")
+
+
 def _predict_undated(data: DataFrame, model: ln.FittedNetwork) -> DataFrame:
     undated = data.where(F.col("part").isNull())
-    scored = ln.score_network(undated, model, "song_id")
+    scored = _predicted(undated, model)
     ids = with_position(undated.select("song_id"), ["song_id"], name="Id", start=1)
     return ids.join(scored, "song_id").select(
         "Id", F.col("prediction").cast("int").alias("Predictions"))
@@ -127,7 +129,7 @@ def song_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ln_cache(prepared(spark, data_dir))
     model = fit_year_network(data, BASE, track=True)
     rows = [(int(h["epoch"]), float(h["train_mse"] + h["penalty"]), float(h["val_rmse"]))
-            for h in model.history if h["epoch"] >= 1]
+            for h in model.history]
     return spark.createDataFrame(rows, "epoch int, train_loss double, val_rmse double")
 
 
@@ -136,7 +138,7 @@ def song_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     row: ``song_id``, the raw prediction and the whole-year prediction."""
     data = ln_cache(prepared(spark, data_dir))
     model = fit_year_network(data, BASE)
-    return ln.score_network(data, model, "song_id").select(
+    return _predicted(data, model).select(
         "song_id", "prediction", F.col("prediction").cast("int").alias("year"))
 
 

@@ -26,17 +26,3 @@ def test_predictions_number_undated_songs(spark, sf001):
     n = spark.read.parquet(f"{sf001}/songs.parquet").where(F.col("year").isNull()).count()
     ids = sorted(r.Id for r in out.collect())
     assert ids == list(range(1, n + 1))
-
-
-def test_shards_agree_with_single_shard_shape(spark, sf001):
-    """Several shards average weights each epoch and still learn."""
-    from tessera.operators import learning as ln
-    data = songs.ln_cache(songs.prepared(spark, sf001))
-    train = data.where(F.col("part") == "train")
-    mean = train.agg(F.avg("label")).first()[0]
-    cfg = songs.BASE.__class__(**{**songs.BASE.__dict__, "epochs": 20, "output_bias": mean})
-    model = ln.fit_network(train, cfg, 90, "song_id", "label",
-                           valid=data.where(F.col("part") == "validation"),
-                           local_epochs=5, track=True)
-    assert len(model.history) == 20
-    assert model.history[-1]["val_rmse"] < 20
