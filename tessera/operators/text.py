@@ -1,9 +1,9 @@
 """Text features as column expressions.
 
-Tokenising, sentence cutting, word-class tagging and length measures are
-regex and higher-order array expressions evaluated inside the JVM on each
-row, so they need no shuffle. Corpus statistics (document frequency, idf,
-tf-idf) are aggregates.
+Tokenising, sentence cutting and length measures are regex and higher-order
+array expressions evaluated inside the JVM on each row, so they need no
+shuffle. Word classes join a lexicon on distinct words. Corpus statistics
+(document frequency, idf, tf-idf) are aggregates.
 
 Patterns use Unicode classes so accented letters stay inside words.
 """
@@ -53,75 +53,71 @@ def token_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(id_col, F.posexplode(tokens(text_col)).alias("pos", "token"))
 
 
-def text_lengths(text: str | Column) -> dict[str, Column]:
-    """Tokens, sentences and mean tokens per sentence."""
-    n_words = F.size(tokens(text))
-    n_sents = F.size(sentences(text))
-    return {
-        "num_words": n_words.cast("int"),
-        "num_sents": n_sents.cast("int"),
-        "avg_word_sent": F.when(n_sents > 0, n_words / n_sents),
-    }
+WORD_CLASSES = ["noun", "adj", "verb", "adv", "adp", "conj", "det", "pron", "punct"]
+# Word class by a tag's first letter, and by the whole tag.
+TAG_LETTERS = {"N": "noun", "J": "adj", "V": "verb", "R": "adv"}
+TAGS = {"IN": "adp", "CC": "conj", "DT": "det", "PRP": "pron", "PRP$": "pron", ".": "punct"}
+# Longest word ending that tells the class of a word outside the lexicon.
+LONGEST_ENDING = 6
+# Listed words that must share an ending before it tells anything.
+ENDING_WORDS = 40
 
 
-# Closed-class English words by tag group (Penn tags in brackets).
-DETERMINERS = ["the", "a", "an", "this", "that", "these", "those", "every", "each", "some",
-               "any", "no", "another", "all", "both", "either", "neither"]          # DT
-PREPOSITIONS = ["in", "on", "at", "of", "for", "with", "by", "from", "about", "into", "over",
-                "under", "between", "through", "during", "before", "after", "above", "below",
-                "without", "within", "against", "among", "around", "across", "behind",
-                "beyond", "near", "since", "until", "upon", "than", "because", "if",
-                "while", "although", "though", "unless", "whether", "like", "as"]   # IN
-CONJUNCTIONS = ["and", "or", "but", "nor", "yet", "so", "plus"]                     # CC
-PRONOUNS = ["i", "you", "he", "she", "it", "we", "they", "me", "him", "her", "us", "them",
-            "my", "your", "his", "its", "our", "their", "mine", "yours", "hers", "ours",
-            "theirs", "myself", "yourself", "himself", "herself", "itself", "ourselves",
-            "themselves"]                                                            # PRP, PRP$
-VERBS = ["is", "are", "was", "were", "be", "been", "being", "am", "has", "have", "had", "do",
-         "does", "did", "get", "got", "make", "made", "say", "said", "go", "went", "see",
-         "think", "know", "take", "come", "want", "use", "find", "give", "tell"]      # VB*
-ADVERBS = ["not", "very", "also", "often", "never", "always", "too", "quite", "just", "here",
-           "there", "now", "then", "again", "already", "still", "soon", "even", "only",
-           "really", "almost", "perhaps"]                                            # RB*
-ADJECTIVES = ["good", "bad", "new", "old", "great", "small", "large", "big", "many", "much",
-              "few", "other", "important", "different", "little", "own", "same", "long",
-              "high", "young", "best", "better"]                                     # JJ*
-# Sentence-final punctuation (Penn tag '.').
-END_MARKS = [".", "!", "?"]
+def _matched(key: Column, classes: dict[str, str]) -> Column:
+    return F.coalesce(*(F.when(key == k, F.lit(v)) for k, v in classes.items()))
 
-WORD_CLASSES = ["noun", "adj", "verb", "adv", "adp", "conj", "det", "pron", "punct"]
 
+def tag_class(tag: str | Column) -> Column:
+    """Word class of a Penn tag; NULL for tags of none of the nine classes."""
+    return F.coalesce(_matched(F.substring(col(tag), 1, 1), TAG_LETTERS), _matched(col(tag), TAGS))
 
-def word_class(token: Column) -> Column:
-    """Word class of one token: closed-class words from the lists above,
-    open-class words by suffix, other words as nouns; NULL for numbers and
-    for punctuation other than end marks."""
-    t = F.lower(token)
-    is_word = token.rlike(r"^[\p{L}_][\p{L}\p{N}_]*$")
-    return (F.when(token.isin(*END_MARKS), F.lit("punct"))
-            .when(t.isin(*DETERMINERS), F.lit("det"))
-            .when(t.isin(*PREPOSITIONS), F.lit("adp"))
-            .when(t.isin(*CONJUNCTIONS), F.lit("conj"))
-            .when(t.isin(*PRONOUNS), F.lit("pron"))
-            .when(t.isin(*VERBS), F.lit("verb"))
-            .when(t.isin(*ADVERBS), F.lit("adv"))
-            .when(t.isin(*ADJECTIVES), F.lit("adj"))
-            .when(~is_word, F.lit(None))
-            .when(t.rlike("ly$"), F.lit("adv"))
-            .when(t.rlike("(ous|ful|able|ible|ive|less|ish|ic|al)$"), F.lit("adj"))
-            .when(t.rlike("(ing|ed|ize|ise|ify)$"), F.lit("verb"))
-            .otherwise(F.lit("noun")))
 
+def _commonest(rows: DataFrame, key: str, least: int = 1) -> DataFrame:
+    """The class that most rows of a key have, ties to the first by name; keys of ``least`` rows or more."""
+    counts = rows.groupBy(key, "class").agg(F.count("*").alias("_n"))
+    return (counts.groupBy(key).agg(F.min_by("class", F.struct(-F.col("_n"), "class")).alias("class"), F.sum("_n").alias("_n"))
+            .where(F.col("_n") >= least).drop("_n"))
 
-def class_array(text: str | Column) -> Column:
-    """The word class of every token, in text order."""
-    return F.transform(tokens(text), word_class)
 
+def word_classes(words: DataFrame, lexicon: DataFrame, ending_words: int = ENDING_WORDS) -> DataFrame:
+    """``(word, class)`` for every distinct ``word``, by a lexicon of ``word`` and ``tag``.
 
-def class_counts(classes: str | Column) -> dict[str, Column]:
-    """Counts of the nine word classes from a class array column."""
-    return {f"{c}_count": F.size(F.filter(col(classes), lambda x: x == c)).cast("int")
-            for c in WORD_CLASSES}
+    A listed word has its commonest tag's class, or none if that tag belongs
+    to no class. Any other word has the class that most listed words with the
+    same ending have, for the longest ending of up to ``LONGEST_ENDING``
+    characters that ``ending_words`` of them share; a noun without one. Tokens that do not
+    start with a letter have no class unless listed. Words are compared in
+    lower case.
+    """
+    listed = lexicon.where("word is not null").select(F.lower("word").alias("word"),
+                                                      F.coalesce(tag_class("tag"), F.lit("")).alias("class"))
+    listed = _commonest(listed, "word")
+    found = words.select(F.lower("word").alias("word")).distinct().join(listed, "word", "left")
+    is_word = F.col("word").rlike(r"^\p{L}")
+    ending = F.transform(F.sequence(F.lit(1), F.lit(LONGEST_ENDING)), lambda n: F.right("word", n))
+    endings = _commonest(listed.where(is_word & (F.col("class") != "")).select(
+        F.explode(F.array_distinct(ending)).alias("ending"), "class"), "ending", ending_words)
+    guessed = (found.where(F.col("class").isNull() & is_word)
+               .select("word", F.explode(F.array_distinct(ending)).alias("ending")).join(endings, "ending")
+               .groupBy("word").agg(F.max_by("class", F.length("ending")).alias("guess")))
+    known = F.when(F.col("class").isNotNull(), F.nullif("class", F.lit("")))
+    return found.join(guessed, "word", "left").select(
+        "word", F.when(F.col("class").isNull() & is_word, F.coalesce("guess", F.lit("noun"))).otherwise(known)
+        .alias("class"))
+
+
+def word_class_counts(docs: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) -> DataFrame:
+    """``id`` and nine counts, the tokens of each word class in every document.
+
+    Each distinct word is looked up once. Documents without a token of any
+    class have counts of 0; ``id`` must be unique.
+    """
+    words = (docs.select(id_col, F.explode(tokens(text_col)).alias("word")).groupBy(id_col, F.lower("word").alias("word"))
+             .agg(F.count("*").alias("_n")))
+    counts = (words.join(word_classes(words, lexicon), "word").groupBy(id_col).agg(
+        *(F.sum(F.when(F.col("class") == c, F.col("_n")).otherwise(0)).cast("int").alias(f"{c}_count")
+          for c in WORD_CLASSES)))
+    return docs.select(id_col).join(counts, id_col, "left").fillna(0, [f"{c}_count" for c in WORD_CLASSES])
 
 
 def length_counts(toks: str | Column, sents: str | Column) -> dict[str, Column]:
@@ -134,26 +130,6 @@ def length_counts(toks: str | Column, sents: str | Column) -> dict[str, Column]:
     }
 
 
-def with_text_arrays(docs: DataFrame, text_col: str) -> DataFrame:
-    """Adds ``_tokens``, ``_sentences`` and ``_classes`` once per row, so the
-    measures built on them do not re-run the regexes."""
-    return (docs.withColumn("_tokens", tokens(text_col))
-            .withColumn("_sentences", sentences(text_col))
-            .withColumn("_classes", F.transform("_tokens", word_class)))
-
-
-def word_class_counts(text: str | Column) -> dict[str, Column]:
-    """Counts of the nine word classes of a text column."""
-    return class_counts(class_array(text))
-
-
-def style_array(lengths: dict[str, Column], counts: dict[str, Column]) -> Column:
-    """The 12 style features as one array: three lengths, nine class counts."""
-    return F.array(*[F.coalesce(lengths[k].cast("double"), F.lit(0.0))
-                     for k in ("num_words", "num_sents", "avg_word_sent")],
-                   *[counts[f"{c}_count"].cast("double") for c in WORD_CLASSES])
-
-
 def idf_of(df_counts: DataFrame, n_docs: int) -> DataFrame:
     return df_counts.withColumn("idf", F.log((F.lit(1.0) + n_docs) / (F.col("df") + 1.0)) + 1.0)
 

@@ -62,35 +62,32 @@ def essay_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
              .select("text_id", F.col("pos").cast("int"), "token")
 
 
-def essay_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens, sentences and mean tokens per sentence of each essay."""
+def text_lengths(essays: DataFrame) -> DataFrame:
+    """``text_id`` with tokens, sentences and mean tokens per sentence."""
     lengths = tx.length_counts("_tokens", "_sentences")
-    staged = _essays(spark, data_dir).select(
-        "text_id", tx.tokens("full_text").alias("_tokens"),
-        tx.sentences("full_text").alias("_sentences"))
+    staged = essays.select("text_id", tx.tokens("full_text").alias("_tokens"),
+                           tx.sentences("full_text").alias("_sentences"))
     return staged.select("text_id", *[v.alias(k) for k, v in lengths.items()])
 
 
+def essay_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens, sentences and mean tokens per sentence of each essay."""
+    return text_lengths(_essays(spark, data_dir))
+
+
 def essay_word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine word-class counts per essay (word lists and suffix rules)."""
-    counts = tx.class_counts("_classes")
-    staged = _essays(spark, data_dir).select("text_id",
-                                             tx.class_array("full_text").alias("_classes"))
-    return staged.select("text_id", *[v.alias(k) for k, v in counts.items()])
+    """Nine word-class counts per essay, by the lexicon in ``word_tags``."""
+    return tx.word_class_counts(_essays(spark, data_dir), "text_id", "full_text", read_table(spark, data_dir, "word_tags"))
 
 
-def style_columns(essays: DataFrame) -> DataFrame:
+def style_columns(essays: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``text_id`` and the twelve style features as columns."""
-    staged = tx.with_text_arrays(essays.select("text_id", "full_text"), "full_text")
-    lengths = tx.length_counts("_tokens", "_sentences")
-    counts = tx.class_counts("_classes")
-    return staged.select("text_id", *[v.alias(k) for k, v in lengths.items()],
-                         *[v.alias(k) for k, v in counts.items()])
+    return text_lengths(essays).join(tx.word_class_counts(essays, "text_id", "full_text", lexicon), "text_id")
 
 
 def essay_style_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve style features per essay, as columns."""
-    return style_columns(_essays(spark, data_dir))
+    return style_columns(_essays(spark, data_dir), read_table(spark, data_dir, "word_tags"))
 
 
 def essay_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +152,30 @@ WITH t AS (SELECT text_id, len(regexp_extract_all(full_text, '{_TOKEN_RE}'))::IN
 SELECT text_id, w AS num_words, s AS num_sents, CASE WHEN s > 0 THEN w / s END AS avg_word_sent FROM t
 """
 
+_CLASS = """CASE WHEN left(tag, 1) = 'N' THEN 'noun' WHEN left(tag, 1) = 'J' THEN 'adj'
+  WHEN left(tag, 1) = 'V' THEN 'verb' WHEN left(tag, 1) = 'R' THEN 'adv' WHEN tag = 'IN' THEN 'adp'
+  WHEN tag = 'CC' THEN 'conj' WHEN tag = 'DT' THEN 'det' WHEN tag IN ('PRP', 'PRP$') THEN 'pron'
+  WHEN tag = '.' THEN 'punct' END"""
+_COUNTS = ", ".join(f"count(*) FILTER (class = '{c}')::INTEGER AS {c}_count" for c in tx.WORD_CLASSES)
+
+ESSAY_WORD_CLASSES_SQL = f"""
+WITH tokens AS (SELECT text_id, lower(unnest(regexp_extract_all(full_text, '{_TOKEN_RE}'))) AS word FROM essays),
+lexicon AS (SELECT word, {_CLASS} AS class FROM word_tags),
+endings AS (SELECT ending, class FROM (
+    SELECT DISTINCT word, class, right(word, n::INTEGER) AS ending FROM lexicon, range(1, {tx.LONGEST_ENDING + 1}) AS r(n)
+    WHERE class IS NOT NULL AND regexp_matches(word, '^\\p{{L}}'))
+  GROUP BY ending, class QUALIFY row_number() OVER (PARTITION BY ending ORDER BY count(*) DESC, class) = 1
+    AND sum(count(*)) OVER (PARTITION BY ending) >= {tx.ENDING_WORDS}),
+new AS (SELECT DISTINCT word FROM tokens WHERE regexp_matches(word, '^\\p{{L}}') AND word NOT IN (SELECT word FROM lexicon)),
+guessed AS (SELECT new.word, coalesce(arg_max(class, length(ending)), 'noun') AS class
+  FROM new LEFT JOIN endings ON ends_with(new.word, ending) GROUP BY new.word),
+classes AS (SELECT * FROM lexicon UNION ALL SELECT * FROM guessed)
+SELECT essays.text_id, {_COUNTS}
+FROM essays LEFT JOIN tokens USING (text_id) LEFT JOIN classes USING (word) GROUP BY essays.text_id
+"""
+
+ESSAY_STYLE_FEATURES_SQL = f"SELECT * FROM ({ESSAY_LENGTHS_SQL}) JOIN ({ESSAY_WORD_CLASSES_SQL}) USING (text_id)"
+
 _TERMS = "list_transform(regexp_extract_all(full_text, '[\\p{L}\\p{N}_]{2,}'), lambda x: lower(x))"
 
 ESSAY_VOCABULARY_SQL = f"""

@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = [
     "history_events", "entity_terms", "department", "course", "student", "section",
-    "takes", "func_dep", "bank_contacts", "essays", "songs", "fare_pages",
+    "takes", "func_dep", "bank_contacts", "essays", "songs", "fare_pages", "word_tags",
 ]
 
 
