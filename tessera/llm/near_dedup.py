@@ -7,6 +7,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.llm.components import components
@@ -16,7 +17,9 @@ from tessera.session import ship_package
 SHINGLE_WORDS = 5
 MINIMA = 252
 MISSED = 1e-5
+STAR = 1024
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 19
 
 _WEIGHTS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -117,20 +120,38 @@ def _sketches(percent: int):
 
 
 def _confirmed(percent: int):
+    """Links each text to its star's centre if they are alike enough.
+
+    Rows come star by star, each with the centre's own text first, which is
+    kept as a shingle set until the next star.
+    """
+    def alike(one: np.ndarray, other: np.ndarray) -> bool:
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * common >= percent * (len(one) + len(other) - common)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre, kept = None, []
         for batch in batches:
-            left = [s for _, d, o in blocks(batch, "text_a") for s in shingle_sets(d, o)]
-            right = [s for _, d, o in blocks(batch, "text_b") for s in shingle_sets(d, o)]
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(left, right)], np.int64)
-            total = np.array([len(a) + len(b) for a, b in zip(left, right)], np.int64) - common
-            yield batch.select(["a", "b"]).filter(pa.array(100 * common >= percent * total))
+            for part, data, offsets in blocks(batch, "text"):
+                found = []
+                for a, b, own in zip(part.column("a").to_pylist(), part.column("b").to_pylist(),
+                                     shingle_sets(data, offsets)):
+                    if a == b:
+                        kept = [*kept, own] if centre == a else [own]
+                        centre = a
+                    else:
+                        centre = None  # the next row of a centre starts a new star
+                        found.append(any(alike(k, own) for k in kept))
+                pairs = part.select(["a", "b"]).filter(pc.not_equal(part.column("a"), part.column("b")))
+                yield pairs.filter(pa.array(found, pa.bool_()))
     return run
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """Adds the smallest node of each bucket that has more than one."""
-    centres = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("centre"))
-    return members.join(centres.filter("n > 1").select("bucket", "centre"), "bucket")
+    """Adds the smallest node of each bucket that has more than one, and the number of nodes."""
+    centres = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("centre"),
+                                            F.min_by("size", "node").alias("centre_size"))
+    return members.join(centres.filter("n > 1"), "bucket")
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +205,8 @@ def _remaining_links(texts: DataFrame, percent: int) -> DataFrame:
     Of two sets that are alike enough, each has one of the other's rarest
     shingles among its own rarest, so only texts that share such a shingle are
     compared. Shingles with the same texts count once. Many texts of one
-    shingle are compared in pairs of blocks, each a task's work of its own.
+    shingle are compared in pairs of blocks, each a task's work of its own and
+    bounded in texts and in shingles.
     """
     shingles = saved(map_batches(texts.select("node", "text"), _shingles, "node long, size long, shingle long"),
                      "shingles")
@@ -192,13 +214,13 @@ def _remaining_links(texts: DataFrame, percent: int) -> DataFrame:
     rarest = Window.partitionBy("node").orderBy("n", "shingle")
     rare = (shingles.join(shared, "shingle").withColumn("place", F.row_number().over(rarest))
             .filter(f"n > 1 and place <= size - ceil({percent} * size / 100) + 1")
-            .join(texts.select("node", "component"), "node").select("node", "component", "shingle"))
+            .join(texts.select("node", "component"), "node").select("node", "component", "size", "shingle"))
     rare = saved(rare, "rare")
     groups = (rare.groupBy("shingle").agg(
-        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("n"), F.sum("size").alias("total"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("same")).filter("low <> high")
-        .groupBy("same", "n").agg(F.min("shingle").alias("shingle")))
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+        .groupBy("same", "n", "total").agg(F.min("shingle").alias("shingle")))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("total") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     other = F.explode(F.filter(F.sequence(F.lit(0), parts - 1), lambda j: (j != own) | (parts == 1)))
     cells = (rare.join(groups, "shingle").select("node", "shingle", own.alias("own"), other.alias("other"))
@@ -240,17 +262,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                            F.explode("bands").alias("bucket"))
     members = saved(_with_centres(members), "buckets")
-    sizes = nodes.select(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_size"))
     texts = saved(rows.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id"), "texts")
 
     def confirmed(stars: DataFrame) -> DataFrame:
-        alike = f"100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
-        pairs = (stars.filter("node <> centre").select("node", "size", "centre").distinct().join(sizes, "centre")
-                 .filter(alike).select(F.col("centre").alias("a"), F.col("node").alias("b")))
-        both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        return saved(map_batches(both.select("a", "b", "text_a", "text_b"), _confirmed(percent),
-                                 "a long, b long"), "confirmed")
+        alike = f"node <> centre and 100 * least(size, centre_size) >= {percent} * greatest(size, centre_size)"
+        pairs = saved(stars.filter(alike).groupBy(F.col("centre").alias("a"), F.col("node").alias("b"))
+                      .agg(F.max("n").alias("n"))
+                      .select("a", "b", F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / STAR)).alias("part")), "pairs")
+        rows = pairs.union(pairs.select("a", F.col("a").alias("b"), "part").distinct())
+        whole = (rows.join(texts.select(F.col("doc_id").alias("b"), "text"), "b").select("a", "b", "part", "text")
+                 .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b")))
+        return saved(map_batches(whole.select("a", "b", "text"), _confirmed(percent), "a long, b long"), "confirmed")
 
     links = confirmed(members)
     groups = components(links)

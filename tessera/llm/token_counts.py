@@ -71,6 +71,7 @@ class _Counter:
         self.special = [t["content"] for t in parsed["added_tokens"]]
         self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.known: dict[str, int] = {}
+        self.known_tokens: dict[str, int] = {}
 
     def _plain(self, text: str) -> int:
         return sum(merge_count("".join(map(_ALPHABET.__getitem__, token.encode())), self.ranks)
@@ -78,12 +79,14 @@ class _Counter:
 
     def whole(self, text: str) -> int:
         """Tokens of any text; a special token's string is that one token."""
+        if len(self.known_tokens) > CACHED_PIECES:
+            self.known_tokens.clear()
         parts = self.split.split(text)
         count = len(parts) - 1
         for token in (t for part in parts for t in PRE_TOKEN.findall(part)):
-            n = self.known.get("\0" + token)
+            n = self.known_tokens.get(token)
             if n is None:
-                n = self.known["\0" + token] = self._plain(token)
+                n = self.known_tokens[token] = self._plain(token)
             count += n
         return count
 
@@ -109,10 +112,11 @@ def _count(texts: pa.Array, counter: _Counter) -> np.ndarray:
     """Token counts per text.
 
     No token reaches over the start of a space or line break that stands
-    alone, so such texts are counted from their distinct pieces. Texts with
-    neighbouring white space or special tokens are split by the full pattern.
+    alone, so such texts are counted from their distinct pieces. Texts that
+    start with white space or have neighbouring white space or special tokens
+    are split by the full pattern.
     """
-    odd = pc.match_substring_regex(texts, _WHITE + _WHITE)
+    odd = pc.match_substring_regex(texts, f"^{_WHITE}|{_WHITE}{_WHITE}")
     for special in counter.special:
         odd = pc.or_(odd, pc.match_substring(texts, special))
     odd = odd.to_numpy(zero_copy_only=False)

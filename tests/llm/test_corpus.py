@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -207,3 +208,43 @@ def test_main_text():
                  f"<div id=menu>Menu</div><div class=text>{article}</div><div class=comments>Nice</div>"):
         assert extract_main_text(page) == "Head First bold& text. " + ("More of it. " * 20).strip()
     assert extract_main_text(None) == extract_main_text("") == ""
+
+
+def test_main_text_of_unusual_markup():
+    text = "Plain words of the story, long enough to count. " * 5
+    whole = text.strip()
+    for page in (f"<p>{text}</p><![foo bar]>", f"<![if IE]><p>Old</p><![endif]><article><p>{text}</p></article>".replace("<p>Old</p>", ""),
+                 f"<div class=no-sidebar><h2></h2><p>{text}</p></div>", f"<body><div class='page with-sidebar'><p>{text}</p></div>",
+                 f"<article><p>{text}</p></article><section id=discussion><article class=comment>So true</article></section>",
+                 f"<section class=x><article class=comment>First!</article></section><article><p>{text}</p></article>",
+                 f"<div><p>{text}</p></div><div>Copyright by somebody, who wrote all this text a while ago</div>"):
+        assert extract_main_text(page) == whole, page
+    assert extract_main_text(f"<article><p>{text}</p></article><article><p>{text}</p></article>") == f"{whole} {whole}"
+    assert extract_main_text(f"<article><p class=social>Kept.</p><p>{text}</p></article>") == f"Kept. {whole}"
+
+
+def test_main_text_of_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    for page in ("<b>" * 30000 + "word", "<div>" * 30000 + "word", "<b>" * 15000 + "<p>word" * 15000,
+                 "<b>" * 15000 + "</i>" * 15000 + "word"):
+        assert extract_main_text(page).startswith("word")
+    assert time.process_time() - start < 10
+
+
+def test_token_counts_do_not_depend_on_other_texts(spark):
+    rng = np.random.default_rng(9)
+    parts = ["\0", " ", "\n", "\t", "\u00a0", "\u2003", "\r", "night", "a", "x ", "'s", "12", "é", "<|endoftext|>", "\x85"]
+    texts = ["x \0night", "night  a", "\u00a0", " ", "\n", " a", *("".join(rng.choice(parts, rng.integers(1, 9))) for _ in range(3000))]
+    library = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
+    for order in (1, -1):
+        rows = list(enumerate(texts))[::order]
+        found = token_counts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), _vocabulary("byte_bpe_50k.json"))
+        assert {r.doc_id: r.n_tokens for r in found.collect()} == {
+            i: len(library.encode(t, add_special_tokens=False).ids) for i, t in rows}
+
+
+def test_many_near_copies_of_a_long_text(spark):
+    words = [f"w{i}" for i in range(20000)]
+    copies = [" ".join([*words[:i], "new", *words[i + 1:]]) for i in range(0, 3000, 10)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
