@@ -64,11 +64,11 @@ def pair_distances(red: DataFrame, blue: DataFrame, p: float = 2.0, block: str |
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
+    return F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres]).cast("array<array<double>>")
 
 
 def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:
-    """Struct (d2, i) of the nearest centre; the lowest index wins a tie."""
+    """Struct (d2, i) of the nearest centre; the lowest index wins a tie. NULL without centres."""
     cs = centres_literal(centres)
     return F.array_min(F.transform(cs, lambda c, i: F.struct(sq_dist(features, c).alias("d2"),
                                                              i.alias("i"))))
@@ -179,6 +179,8 @@ def lloyd(points: DataFrame, centres: Sequence[Sequence[float]], max_rounds: int
     """Lloyd refinement: assign to the nearest centre, move each centre to
     its (weighted) mean; stops when the centres no longer move."""
     cur = [list(c) for c in centres]
+    if not cur:
+        return cur, 0, True
     for r in range(1, max_rounds + 1):
         new, _ = update_centres(assign_nearest(points, cur), cur, weight)
         if new == cur:
@@ -199,6 +201,8 @@ def _bounds(points: DataFrame, dim: int, by: str | None) -> dict:
 
 
 def _group_case(by: str | None, values: dict, make) -> Column:
+    if not values:  # a table without rows
+        return F.lit(None).cast("array<long>")
     if by is None:
         return make(values[None])
     out = None
@@ -247,8 +251,9 @@ def build_coreset(points: DataFrame, size: int, by: str | None = None,
     distinct cells per probe), and each cell keeps its count, feature sums
     and sum of squared norms, which add up in any order.
     """
-    dim = len(points.select("features").first()[0])
-    bounds = _bounds(points, dim, by)
+    first = points.select("features").first()
+    dim = len(first[0]) if first else 0
+    bounds = _bounds(points, dim, by) if first else {}
     lo = {g: 0 for g in bounds}
     hi = {g: max_level for g in bounds}
     while any(lo[g] < hi[g] for g in bounds):
@@ -274,7 +279,7 @@ def build_coreset(points: DataFrame, size: int, by: str | None = None,
         *[F.sum(F.col("features")[i]).alias(f"_s{i}") for i in range(dim)])
     rows = rows.select(*keys, "rep_id", "weight",
                        F.array(*[F.col(f"_s{i}") / F.col("weight") for i in range(dim)])
-                       .alias("features"), "sq_norm")
+                       .cast("array<double>").alias("features"), "sq_norm")
     core.rows = rows
     return core
 
@@ -412,7 +417,10 @@ def match_pairs(points: DataFrame, centres: Sequence[Sequence[float]] | None = N
     points are returned with a NULL partner.
     """
     ship_package(points.sparkSession)
-    dim = len(points.select("features").first()[0])
+    first = points.select("features").first()
+    if first is None:
+        return points.sparkSession.createDataFrame([], _PAIR_SCHEMA)
+    dim = len(first[0])
     b = _bounds(points, dim, None)[None]
     if centres is None:
         key = zorder_key(F.col("features"), b[0], b[1])
