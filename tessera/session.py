@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -60,24 +61,25 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers on every executor.
 
-    The package is zipped once per application into the shared folder and
-    added with ``addPyFile``.
+    The package is zipped once per application into the shared folder, through
+    Hadoop's file system, so the folder may be on any storage that Spark reads.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{scratch_path(spark, 'package')}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the tessera package to the cluster with --py-files")
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w") as z:
+    package = io.BytesIO()
+    with zipfile.ZipFile(package, "w") as z:
         for folder, _, files in os.walk(root):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(local)
+    target = sc._jvm.org.apache.hadoop.fs.Path(f"{scratch_path(spark, 'package')}.zip")
+    storage = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = storage.create(target, False)
+    out.write(package.getvalue())
+    out.close()
+    sc.addPyFile(storage.makeQualified(target).toString())
     _SHIPPED.add(app)
