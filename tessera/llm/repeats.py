@@ -9,7 +9,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.texts import blocks, map_batches, mix, prefix_sums, saved, span_hashes, word_spans
+from tessera.llm.texts import (
+    blocks, map_batches, mix, prefix_sums, quick_hashes, quick_sums, saved, span_hashes, word_spans)
 from tessera.session import ship_package
 
 WINDOW = 400
@@ -44,9 +45,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
     none = np.zeros(0, dtype=np.int64)
     if len(data) < window:
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
-    sums = prefix_sums(data)
-    at = np.arange(len(data) - anchor + 1)
-    order = (span_hashes(sums, at, at + anchor) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    order = quick_hashes(quick_sums(data), anchor) & np.uint64(0xFFFFFFFF00000000)
+    order |= np.arange(len(order), dtype=np.uint64)
     least = _sliding_minimum(order, window - anchor + 1)
     room = np.repeat(offsets[1:], np.diff(offsets))[:len(least)] - np.arange(len(least)) >= window
     turn = np.flatnonzero(least[1:] != least[:-1]) + 1
@@ -58,14 +58,17 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int,
     first, last = edges[:-1], edges[1:] - 1
     first, last = first[room[first]], last[room[first]]
     place = (least[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return (first, last, place, span_hashes(sums, place, place + anchor),
-            _cover_hashes(sums, first, last, place, window))
+    return (first, last, place, span_hashes(prefix_sums(data), place, place + anchor),
+            _cover_hashes(data, first, last, place, window))
 
 
-def _cover_hashes(sums, first, last, place, window) -> np.ndarray:
-    """Hashes of all that the windows first..last cover, and of where the anchor lies in it."""
+def _cover_hashes(data, first, last, place, window) -> np.ndarray:
+    """Hashes of all that the windows first..last cover, and of where the anchor lies in it.
+
+    They are independent of the key's hash, so a window is known by 128 bits.
+    """
     shape = (place - first) * (1 << 20) + last - first
-    return mix(span_hashes(sums, first, last + window) + shape.astype(np.uint64))
+    return mix(span_hashes(prefix_sums(data, family=1), first, last + window) + shape.astype(np.uint64))
 
 
 def _run_batch(rows: pa.RecordBatch, row: np.ndarray, first, last, lead, key, cover) -> pa.RecordBatch:
@@ -107,12 +110,11 @@ def _parts(window: int, width: int):
                 edge = np.flatnonzero((np.diff(part, prepend=part[0] - 1) != 0) | (np.diff(row, prepend=0) != 0))
                 end = start[np.append(edge[1:], len(start)) - 1]
                 row, start, place, part = row[edge], start[edge], place[edge], part[edge]
-                sums = prefix_sums(data)
                 common = place - part * width
-                key = mix(span_hashes(sums, common, common - width + 1 + window) + part.astype(np.uint64))
+                key = mix(span_hashes(prefix_sums(data), common, common - width + 1 + window) + part.astype(np.uint64))
                 shift = base[row] - offsets[row]
                 yield _run_batch(rows, row, start + shift, end + shift, place - start, key,
-                                 _cover_hashes(sums, start, end, place, window))
+                                 _cover_hashes(data, start, end, place, window))
     return run
 
 

@@ -1,8 +1,10 @@
 """Vectorised access to the bytes of many texts, and hashes of their substrings.
 
-A substring hash is a polynomial in an odd 64-bit base over randomised byte
-values. With prefix sums over a block of texts, the hash of any substring
-costs one subtraction and one multiplication, whatever its length.
+A substring hash is a polynomial over randomised byte values. With prefix sums
+over a block of texts, the hash of any substring costs one subtraction and one
+multiplication, whatever its length. ``span_hashes`` tell strings apart: they
+are taken modulo a prime, in two bases at once. ``quick_hashes`` wrap at 64
+bits instead, which is faster, but some long regular strings get the same one.
 """
 
 from __future__ import annotations
@@ -15,16 +17,18 @@ from pyspark.sql import DataFrame
 
 from tessera.session import scratch_path, ship_package
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER_VALUES = _VALUES.copy()
 _LOWER_VALUES[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
-_powers: dict[str, np.ndarray] = {}
+_PRIME = np.uint64((1 << 31) - 1)
+_PRIME_BASES = ((1482907561, 918273647), (2023406814, 641302337))
+_powers: dict[tuple[int, bool], np.ndarray] = {}
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -71,28 +75,62 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _table(name: str, base: np.uint64, size: int) -> np.ndarray:
-    known = _powers.get(name)
-    if known is None or len(known) < size:
-        steps = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        known = _powers[name] = np.multiply.accumulate(steps)
+def _modulo(values: np.ndarray) -> np.ndarray:
+    return values - values // _PRIME * _PRIME
+
+
+def _folded(values: np.ndarray) -> np.ndarray:
+    """Values below 2 ** 62 made smaller than 2 ** 32, with the same remainder."""
+    high = values >> np.uint64(31)
+    values &= _PRIME
+    values += high
+    return values
+
+
+def _power_table(base: int, size: int, prime: bool = True) -> np.ndarray:
+    """Powers 0 to ``size`` or more of ``base``, modulo the prime or 2 ** 64; kept for the next block."""
+    known = _powers.get((base, prime))
+    if known is None or len(known) <= size:
+        known = np.ones(1, dtype=np.uint64)
+        while len(known) <= max(size, BLOCK_BYTES):
+            step = np.uint64(pow(base, len(known), int(_PRIME) if prime else 1 << 64))
+            known = np.concatenate([known, _modulo(known * step) if prime else known * step])
+        _powers[base, prime] = known
     return known
 
 
-def prefix_sums(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """Prefix sums from which ``span_hashes`` reads substring hashes."""
+def quick_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums from which ``quick_hashes`` reads substring hashes."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    values = (_LOWER_VALUES if fold_case else _VALUES)[data]
-    values *= _table("up", _BASE, len(data))[:len(data)]
-    np.cumsum(values, out=sums[1:])
+    np.cumsum(_VALUES[data] * _power_table(_BASE, len(data), False)[:len(data)], out=sums[1:])
     return sums
 
 
-def span_hashes(sums: np.ndarray, starts, ends) -> np.ndarray:
+def quick_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all substrings of ``width`` bytes, good for ordering them but not for telling them apart."""
+    spans = sums[width:] - sums[:len(sums) - width]
+    return mix(spans * _power_table(_INVERSE, len(sums), False)[:len(spans)])
+
+
+def prefix_sums(data: np.ndarray, fold_case: bool = False, family: int = 0) -> list[tuple[int, np.ndarray]]:
+    """Prefix sums from which ``span_hashes`` reads substring hashes.
+
+    The hashes of the two families, 0 and 1, are independent of each other.
+    """
+    values = _modulo(_LOWER_VALUES if fold_case else _VALUES)[data]
+    found = []
+    for base in _PRIME_BASES[family]:
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_folded(values * _power_table(base, len(data))[:len(data)]), out=sums[1:])
+        found.append((pow(base, -1, int(_PRIME)), sums))
+    return found
+
+
+def span_hashes(prefixes: list[tuple[int, np.ndarray]], starts, ends) -> np.ndarray:
     """64-bit hashes of the substrings [start, end); equal strings, equal hashes."""
-    down = _table("down", _INVERSE, len(sums))
-    return mix((sums[ends] - sums[starts]) * down[:len(sums)][starts])
+    one, other = (_modulo(_modulo(sums[ends] - sums[starts]) * _power_table(inverse, len(sums))[starts])
+                  for inverse, sums in prefixes)
+    return mix(one << np.uint64(31) | other)
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -248,3 +248,12 @@ def test_many_near_copies_of_a_long_text(spark):
     copies = [" ".join([*words[:i], "new", *words[i + 1:]]) for i in range(0, 3000, 10)]
     found = near_duplicates(spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string"))
     assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_long_regular_words_are_told_apart(spark):
+    # hashes that wrap at a power of two can't tell this sequence from its complement
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    rows = spark.createDataFrame([(1, word), (2, other), (3, word)], "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(rows).collect()} == {(1, 1), (2, 2), (3, 1)}
+    assert {r.doc_id: r.cut.n_removed for r in cut_repeats(rows, 1000).collect()} == {1: 1024, 2: 0, 3: 1024}
