@@ -1,23 +1,31 @@
 """Event analytics: entity mentions per category pair, events per year.
 
-Entity matching is a case-sensitive literal substring test. The term list is
-joined to the events in one scan: a checked-size term list is broadcast and
-tested with ``instr``; a list of any larger size is matched through an
-equi-join of each term's first three characters with the distinct strings of
-up to three characters in each description, then verified with ``instr``. Both
-paths give the same rows, in batches and in streams.
+Entity matching is a case-sensitive literal substring test. The way depends on
+the size of the term list: a few terms are tested one by one with ``instr``; up
+to a checked size, one automaton holds all terms and reads each description
+once, however many terms there are; a list of any larger size is matched
+through an equi-join of each term's first three characters with the distinct
+strings of up to three characters in each description, then verified with
+``instr``. All ways give the same rows, in batches and in streams.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import is_blank, leading_year
 from tessera.operators.relational import rank_by_count
+from tessera.session import ship_package
 
-# Largest term list that is broadcast to every task for the substring join.
-BROADCAST_TERMS = 20_000
+# Longest term list that is tested term by term.
+FEW_TERMS = 100
+# Largest term list that every task holds, in characters of all terms together.
+BROADCAST_CHARACTERS = 1_000_000
 GRAM = 3
 
 
@@ -45,6 +53,22 @@ def _mentions_broadcast(ev: DataFrame, terms: DataFrame) -> DataFrame:
     return ev.join(F.broadcast(terms), F.instr(ev.description, terms.entity) > 0)
 
 
+def _mentions_by_automaton(ev: DataFrame, terms: DataFrame) -> DataFrame:
+    """Substring search for all terms in one pass over each description."""
+    words = [r.entity for r in terms.collect()]
+
+    def found(descriptions: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for word in words:
+            automaton.add_word(word, word)
+        automaton.make_automaton()
+        for batch in descriptions:
+            yield batch.map(lambda text: list({word for _, word in automaton.iter(text)}), na_action="ignore")
+
+    ship_package(ev.sparkSession)
+    return ev.withColumn("entity", F.explode(F.pandas_udf(found, "array<string>")("description")))
+
+
 def _mentions_by_gram(ev: DataFrame, terms: DataFrame) -> DataFrame:
     """Substring join for large term lists; no pair of rows is compared unless
     the term's beginning occurs in the description. A term has one beginning
@@ -60,29 +84,35 @@ def _mentions_by_gram(ev: DataFrame, terms: DataFrame) -> DataFrame:
             .where(F.instr(F.col("description"), F.col("entity")) > 0))
 
 
-def mentions(events: DataFrame, terms: DataFrame, keep: list[str],
-             broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
+def mentions(events: DataFrame, terms: DataFrame, keep: list[str], few: int = FEW_TERMS,
+             broadcast_characters: int = BROADCAST_CHARACTERS) -> DataFrame:
     """One row per (event, mentioned entity) with the ``keep`` columns.
 
-    A term list of checked size is broadcast and tested with ``instr``; a
-    longer one goes through the equi-join on term beginnings. ``events`` needs a
+    Up to ``few`` terms are tested one by one. More terms go into one
+    automaton while they have at most ``broadcast_characters`` together, and
+    through the equi-join on term beginnings beyond that. ``events`` needs a
     ``description`` column.
     """
     ents = clean_terms(terms)
-    if ents.count() <= broadcast_limit:
-        return _mentions_broadcast(events, ents).select(*keep, "entity")
-    return _mentions_by_gram(events, ents).select(*keep, "entity")
-
-
-def entity_list_counts(events: DataFrame, terms: DataFrame,
-                       broadcast_limit: int = BROADCAST_TERMS) -> DataFrame:
+    size = ents.agg(F.count("*").alias("terms"),
+                    F.coalesce(F.sum(F.length("entity")), F.lit(0)).alias("characters")).first()
+    if size.characters > broadcast_characters:
+        found = _mentions_by_gram(events, ents)
+    elif size.terms > few:
+        found = _mentions_by_automaton(events, ents)
+    else:
+        found = _mentions_broadcast(events, ents)
+    return found.select(*keep, "entity")
+
+
+def entity_list_counts(events: DataFrame, terms: DataFrame, few: int = FEW_TERMS,
+                       broadcast_characters: int = BROADCAST_CHARACTERS) -> DataFrame:
     """Per listed entity, events mentioning it per (category1, category2).
 
     An event counts once per entity and may count for several entities;
-    entities with no mention have no row.
+    entities with no mention have no row. The limits are those of ``mentions``.
     """
-    hits = mentions(countable_events(events), terms, ["category1", "category2"],
-                    broadcast_limit)
+    hits = mentions(countable_events(events), terms, ["category1", "category2"], few, broadcast_characters)
     return (hits.groupBy("entity", "category1", "category2").count()
             .select("entity", "category1", "category2", "count"))
 

@@ -107,14 +107,15 @@ def stream_year_counts(spark: SparkSession, data_dir: str, out: str | None = Non
 
 def stream_entity_counts(spark: SparkSession, data_dir: str, out: str | None = None,
                          source: str | None = None, files_per_batch: int | None = None,
-                         broadcast_limit: int = ev.BROADCAST_TERMS) -> DataFrame:
+                         few: int = ev.FEW_TERMS,
+                         broadcast_characters: int = ev.BROADCAST_CHARACTERS) -> DataFrame:
     """Entity mention counts per category pair, kept current as event files
     arrive; the term list is static and of any length."""
     out = _out(spark, out, "stream_entity_counts")
     events = read_stream(spark, source or f"{data_dir}/history_events.parquet",
                          "history_events", files_per_batch)
     hits = ev.mentions(ev.countable_events(events), read_table(spark, data_dir, "entity_terms"),
-                       ["category1", "category2"], broadcast_limit)
+                       ["category1", "category2"], few, broadcast_characters)
     agg = hits.groupBy("entity", "category1", "category2").count()
     run_aggregate(spark, agg, out)
     return latest(spark, out, "entity string, category1 string, category2 string, count bigint")

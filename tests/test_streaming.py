@@ -52,8 +52,9 @@ def test_year_counts_stream(spark, sf001):
 def test_entity_counts_stream(spark, sf001):
     want = rows_of(history.entity_mention_report(spark, sf001))
     assert rows_of(_two_rounds(spark, sf001, "history_events", jobs.stream_entity_counts)) == want
-    long_list = partial(jobs.stream_entity_counts, broadcast_limit=0)
-    assert rows_of(_two_rounds(spark, sf001, "history_events", long_list)) == want
+    for characters in (1_000_000, 0):
+        long_list = partial(jobs.stream_entity_counts, few=0, broadcast_characters=characters)
+        assert rows_of(_two_rounds(spark, sf001, "history_events", long_list)) == want
 
 
 def test_takes_upsert_stream_out_of_order(spark, sf001):
