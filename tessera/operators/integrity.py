@@ -549,3 +549,29 @@ def insert_rows(target: DataFrame, rows: DataFrame, spec: TableSpec,
         "reason", F.when(first > 1, F.lit("duplicate_key"))))
     accepted = checked.where(F.col("reason").isNull()).select(*target.columns)
     return target.unionByName(accepted), checked.where(F.col("reason").isNotNull())
+
+
+def checked_update(target: DataFrame, set_exprs: dict[str, Column], where: Column, spec: TableSpec,
+                   parents: dict[str, DataFrame]) -> DataFrame:
+    """Sets columns on rows where ``where`` is TRUE and rechecks each of these rows as a whole.
+
+    A row that then breaks a column limit, NOT NULL, check or changed
+    reference is refused and stays as it was. Adds ``_hit`` (the row was to
+    change) and ``_refused`` (the first broken rule in that order, or NULL).
+    Key columns can't be set, so keys stay as unique as they were.
+    """
+    if set(set_exprs) & set(spec.key):
+        raise ValueError(f"the key of {spec.name} can't be updated")
+    hit = F.coalesce(where, F.lit(False))
+    rows = target.withColumns({"_hit": hit, "_old": F.struct(*set_exprs)} | {
+        c: F.when(hit, e).otherwise(F.col(c)) for c, e in set_exprs.items()})
+    broken = [F.when(cond, F.lit(f"{problem}:{c}")) for c, problem, cond in _problem_flags(spec)]
+    broken += [F.when(F.col(c).isNull(), F.lit(f"not_null:{rule}")) for rule, c in spec.not_null.items()]
+    broken += [F.when(check_condition(spec, rule), F.lit(f"check:{rule}")) for rule in spec.checks]
+    for ref in spec.refs:
+        if set(ref.cols) & set(set_exprs):
+            rows = reference_reason(rows, ref, parents[ref.parent])
+            broken.append(F.when(F.col(f"_ref_{ref.name}"), F.lit(f"foreign_key:{ref.name}")))
+    rows = rows.withColumn("_refused", F.when(F.col("_hit"), F.coalesce(F.lit(None).cast("string"), *broken)))
+    return rows.select(*[F.when(F.col("_refused").isNotNull(), F.col("_old")[c]).otherwise(F.col(c)).alias(c)
+                         if c in set_exprs else F.col(c) for c in target.columns], "_hit", "_refused")

@@ -233,6 +233,42 @@ def department_delete(spark: SparkSession, data_dir: str, dept_name: str = "Data
     ])
 
 
+def department_merge(spark: SparkSession, data_dir: str, source: str = "Astrophysics",
+                     target: str = "Physics", out: str | None = None) -> DataFrame:
+    """Moves the courses and students of one department to another and drops it once it is empty.
+
+    Every moved row is rechecked against the declared rules; one that breaks
+    any is refused, stays in ``source`` and keeps that department alive.
+    Returns rows per table and outcome, or none if either department is
+    missing or both are the same: then nothing changes. New versions of the
+    three tables, and the refused rows with their reason under ``refused``,
+    are written under ``out``, by default a new scratch folder.
+    """
+    out = out or scratch_path(spark, "department_merge")
+    tables = _tables(spark, data_dir, ("department", "course", "student"))
+    dept = tables["department"]
+    both = dept.where(F.col("dept_name").isin(source, target)).select("dept_name").distinct().count() == 2
+    outcome = (F.when(F.col("_refused").isNull(), "moved").when(F.col("_refused").startswith("not_null:"), "no_name")
+               .when(F.col("_refused").startswith("check:"), "check").otherwise("bad_value"))
+    outcomes = []
+    for name in ("course", "student"):
+        moved = cut_lineage(ig.checked_update(
+            tables[name], {"dept_name": F.lit(target)}, (F.col("dept_name") == source) & F.lit(both), SPEC[name], tables))
+        moved = moved.drop("tot_cred_value")
+        moved.drop("_hit", "_refused").write.parquet(f"{out}/{name}")
+        (moved.where(F.col("_refused").isNotNull()).drop("_hit").withColumnRenamed("_refused", "reason")
+         .write.parquet(f"{out}/refused/{name}"))
+        outcomes.append(moved.where("_hit").groupBy(F.lit(name).alias("table_name"), outcome.alias("outcome"))
+                        .agg(F.count("*").alias("rows")))
+    emptied = both and union_all(outcomes).where("outcome <> 'moved'").isEmpty()
+    gone = F.coalesce(F.col("dept_name") == source, F.lit(False)) & F.lit(emptied)
+    dept.where(~gone).write.parquet(f"{out}/department")
+    fate = dept.where((F.col("dept_name") == source) & F.lit(both)).select(
+        F.lit("department").alias("table_name"), F.lit("deleted" if emptied else "kept").alias("outcome"),
+        F.lit(1).cast("long").alias("rows")).distinct()
+    return union_all([*outcomes, fate])
+
+
 def course_delete_cascade(spark: SparkSession, data_dir: str, course_id: str = "GEN-100",
                           out: str | None = None) -> DataFrame:
     """Deletes one course with its sections and their enrolments (ON DELETE
@@ -447,6 +483,28 @@ UNION ALL SELECT 'course', 0, count(*) FILTER (WHERE dept_name = 'Data Science')
 UNION ALL SELECT 'student', 0, count(*) FILTER (WHERE dept_name = 'Data Science') FROM student
 """
 
+DEPARTMENT_MERGE_SQL = """
+WITH both_there AS (SELECT count(DISTINCT dept_name) = 2 AS ok FROM department
+                    WHERE dept_name IN ('Astrophysics', 'Physics')),
+s AS (SELECT *, regexp_replace(tot_cred, '^\\s+|\\s+$', '', 'g') v FROM student),
+o AS (
+SELECT 'course' AS table_name,
+       CASE WHEN length(course_id) > 8 OR length(title) > 50 THEN 'bad_value'
+            WHEN credits <= 0 THEN 'check' ELSE 'moved' END AS outcome
+FROM course, both_there WHERE ok AND dept_name = 'Astrophysics'
+UNION ALL
+SELECT 'student',
+       CASE WHEN length(ID) > 5 OR length(name) > 20 OR NOT regexp_full_match(v, '-?[0-9]+')
+                 OR length(ltrim(v, '-')) > 3 THEN 'bad_value'
+            WHEN name IS NULL THEN 'no_name'
+            WHEN TRY_CAST(v AS DECIMAL(38,0)) < 0 THEN 'check' ELSE 'moved' END
+FROM s, both_there WHERE ok AND dept_name = 'Astrophysics')
+SELECT table_name, outcome, count(*) AS rows FROM o GROUP BY ALL
+UNION ALL
+SELECT 'department', CASE WHEN EXISTS (FROM o WHERE outcome <> 'moved') THEN 'kept' ELSE 'deleted' END, 1
+FROM both_there WHERE ok
+"""
+
 COURSE_DELETE_CASCADE_SQL = """
 WITH gs AS (SELECT * FROM section WHERE course_id = 'GEN-100'),
 gt AS (SELECT t.load_id FROM takes t WHERE EXISTS (SELECT 1 FROM gs WHERE gs.course_id = t.course_id

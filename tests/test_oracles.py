@@ -25,6 +25,7 @@ PAIRS = {
     "university_integrity_audit": (university.university_integrity_audit,
                                    university.UNIVERSITY_INTEGRITY_AUDIT_SQL),
     "department_delete": (university.department_delete, university.DEPARTMENT_DELETE_SQL),
+    "department_merge": (university.department_merge, university.DEPARTMENT_MERGE_SQL),
     "course_delete_cascade": (university.course_delete_cascade,
                               university.COURSE_DELETE_CASCADE_SQL),
     "fd_violations": (university.fd_violations, university.FD_VIOLATIONS_SQL),
