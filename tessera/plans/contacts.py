@@ -9,6 +9,8 @@ to its first m points by contact id, m being the smaller colour's count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -258,11 +260,16 @@ def coreset_kmeans(spark: SparkSession, data_dir: str, k: int = K, size: int = 5
     return _kmeans_output(cl.assign_nearest(pts, centres), centres)
 
 
-def coreset_quality_sweep(spark: SparkSession, data_dir: str, skip: int = 2000,
-                          out: str | None = None) -> DataFrame:
+# Contacts per colour and number of clusters of each run: first by size, then by k.
+SWEEP = (*((n, 5) for n in range(300, 1501, 300)), *((300, k) for k in range(2, 15)))
+
+
+def coreset_quality_sweep(spark: SparkSession, data_dir: str, skip: int = 2000, out: str | None = None,
+                          runs: Sequence[tuple[int, int]] = SWEEP) -> DataFrame:
     """Fair k-means cost on the full points against cost through per-colour
-    summaries: n per colour 300..1500 (k 5), and k 2..14 (n 300)."""
-    runs = [(n, 5) for n in range(300, 1501, 300)] + [(300, k) for k in range(2, 15)]
+    summaries, for each (contacts per colour, k) of ``runs``. The first
+    ``skip`` contacts of each colour are left out; a run without contacts
+    costs nothing and has no ratio."""
     base = cut_lineage(contact_points(spark, data_dir))
     rows = []
     for n, k in runs:
