@@ -2,6 +2,7 @@
 
 import pytest
 
+from tessera.operators.relational import slice_per_group
 from tessera.plans import contacts
 
 
@@ -18,3 +19,16 @@ def test_sweep_costs(spark, sf001):
 def test_sweep_without_contacts(spark, sf001):
     [row] = contacts.coreset_quality_sweep(spark, sf001, skip=10**6, runs=[(300, 5)]).collect()
     assert tuple(row) == (300, 5, 0, 0.0, 0.0, None)
+
+
+def test_sweep_prepares_a_size_once(spark, sf001, monkeypatch):
+    sizes = []
+
+    def counted(points, by, order, skip, n):
+        sizes.append(n)
+        return slice_per_group(points, by, order, skip, n)
+
+    monkeypatch.setattr(contacts, "slice_per_group", counted)
+    rows = contacts.coreset_quality_sweep(spark, sf001, skip=0, runs=[(40, 2), (20, 2), (40, 3)]).collect()
+    assert [(r.n_per_colour, r.k, r.points) for r in rows] == [(40, 2, 80), (20, 2, 40), (40, 3, 80)]
+    assert sorted(sizes) == [20, 40]
