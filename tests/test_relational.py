@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tessera.operators import relational
 from tessera.operators.relational import first_by, rank_by_count, slice_per_group, with_position
 
 
@@ -50,3 +51,10 @@ def test_value_at_position(spark, sf001):
     for k in (0, 1, len(ids) // 2, len(ids) - 1):
         assert value_at_position(takes, "load_id", k, n_buckets=23) == ids[k]
     assert value_at_position(takes, "load_id", len(ids)) is None
+
+
+def test_small_tables_are_numbered_in_one_bucket(spark, monkeypatch):
+    cuts, bucket_of = [], relational._bucket_of
+    monkeypatch.setattr(relational, "_bucket_of", lambda df, keys, own: cuts.append(len(own)) or bucket_of(df, keys, own))
+    found = with_position(spark.range(500).selectExpr("999 - id AS id"), ["id"]).collect()
+    assert cuts == [0] and all(r.position == r.id - 500 for r in found)
