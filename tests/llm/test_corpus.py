@@ -6,6 +6,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,10 +17,11 @@ from tessera.llm.language import identify_languages
 from tessera.llm.main_text import extract_main_text
 from tessera.llm.mixing import mix_documents, plan_mix
 from tessera.llm.near_dedup import near_duplicates
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import _word_ids, pack_documents
 from tessera.llm.quality import document_quality
 from tessera.llm.repeats import cut_repeats
 from tessera.llm.search import top_k
+from tessera.llm.texts import map_batches
 from tessera.llm.token_counts import token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_shingles string, cut_note string"
@@ -134,6 +136,16 @@ def test_token_counts_and_packing(docs, texts, empty):
     assert token_counts(empty, count).count() == pack_documents(empty, pack).count() == 0
 
 
+def test_later_steps_free_the_words_kept_for_packing(spark, docs):
+    def kept(batches):
+        for batch in batches:
+            n = _word_ids.cache_info().currsize
+            yield pa.record_batch({"n": pa.array([n] * len(batch), pa.int64())})
+
+    pack_documents(docs, _vocabulary("word_bpe_49k.json")).count()
+    assert map_batches(docs.select("doc_id"), kept, "n long").agg(F.max("n")).first()[0] == 0
+
+
 def test_mix_meets_its_targets(docs, empty):
     mixed = plan_mix(docs).select("source", "mix.*")
     for r in mixed.groupBy("source").agg(F.sum("taken"), F.max("target"), F.max("source_size")).collect():
