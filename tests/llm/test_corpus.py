@@ -21,7 +21,7 @@ from tessera.llm.packing import _word_ids, pack_documents
 from tessera.llm.quality import document_quality
 from tessera.llm.repeats import cut_repeats
 from tessera.llm.search import top_k
-from tessera.llm.texts import map_batches
+from tessera.llm.texts import likely_among, map_batches
 from tessera.llm.token_counts import token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_shingles string, cut_note string"
@@ -146,6 +146,14 @@ def test_later_steps_free_the_words_kept_for_packing(spark, docs):
     assert map_batches(docs.select("doc_id"), kept, "n long").agg(F.max("n")).first()[0] == 0
 
 
+def test_rows_without_a_key_are_left_out_before_a_join(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "doc_id")
+    keys = spark.range(-4999, 5000, 7).withColumnRenamed("id", "node")
+    found = {r.doc_id for r in likely_among(rows, "doc_id", keys).collect()}
+    assert found >= set(range(-4999, 5000, 7)) and len(found) < 1500
+    assert likely_among(rows, "doc_id", keys.limit(0)).count() == 0
+
+
 def test_mix_meets_its_targets(docs, empty):
     mixed = plan_mix(docs).select("source", "mix.*")
     for r in mixed.groupBy("source").agg(F.sum("taken"), F.max("target"), F.max("source_size")).collect():
