@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from tessera.llm.language import identify_languages
 from tessera.llm.main_text import extract_main_text
 from tessera.llm.mixing import mix_documents, plan_mix
 from tessera.llm.near_dedup import near_duplicates
-from tessera.llm.packing import _word_ids, pack_documents
+from tessera.llm.packing import _document_ids, _word_ids, _WordIds, pack_documents
 from tessera.llm.quality import document_quality
 from tessera.llm.repeats import cut_repeats
 from tessera.llm.search import top_k
-from tessera.llm.texts import likely_among, map_batches
+from tessera.llm.texts import _lean_batches, _powers, likely_among, map_batches, prefix_sums
 from tessera.llm.token_counts import token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_shingles string, cut_note string"
@@ -154,6 +155,33 @@ def test_rows_without_a_key_are_left_out_before_a_join(spark):
     assert likely_among(rows, "doc_id", keys.limit(0)).count() == 0
 
 
+def test_later_steps_free_the_tables_kept_for_hashes():
+    def hashed(batches):
+        for batch in batches:
+            prefix_sums(np.zeros(9, np.uint8))
+            yield len(_powers)
+
+    assert list(hashed(_lean_batches(iter([None]), "one"))) == [2]
+    assert list(len(_powers) for _ in _lean_batches(iter([None]), "other")) == [0]
+
+
+def test_words_kept_for_packing_take_little_memory():
+    # Invented words, all different.
+    texts = [pa.array([" ".join(f"w{n}x{i}" for i in range(20_000))]) for n in range(5)]
+    with open(_vocabulary("word_bpe_49k.json"), encoding="utf-8") as f:
+        words = _WordIds(f.read())
+    _document_ids(pa.array(["warm up"]), words)
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    for text in texts:
+        ids, _ = _document_ids(text, words)
+        assert ids.tolist() == words.tokenizer.encode(text[0].as_py(), add_special_tokens=False).ids + [1]
+    del ids
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 80 * 100_000
+
+
 def test_mix_meets_its_targets(docs, empty):
     mixed = plan_mix(docs).select("source", "mix.*")
     for r in mixed.groupBy("source").agg(F.sum("taken"), F.max("target"), F.max("source_size")).collect():
